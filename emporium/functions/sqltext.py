@@ -34,7 +34,7 @@ def mean_money(col: str) -> str:
 
 def mean_2dp(col: str) -> str:
     """Mean of a column of 2-decimal doubles."""
-    return r2(f"sum(round(({col}) * 100))::HUGEINT", f"100 * count({col})")
+    return r2(f"sum(round(({col}) * 100)::BIGINT)::HUGEINT", f"100 * count({col})")
 
 
 def money(expr: str) -> str:

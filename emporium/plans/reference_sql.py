@@ -4,7 +4,9 @@ raw tables registered as views under their own names."""
 from __future__ import annotations
 
 from emporium.operators import master
+from emporium.operators.analysis_sql import ANALYSIS_SQL
 
 REFERENCE_SQL: dict[str, str] = {
     "orders_master": master.ORDERS_MASTER_SQL,
+    **ANALYSIS_SQL,
 }
