@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from emporium.operators import master
 from emporium.operators.analysis_sql import ANALYSIS_SQL
+from emporium.operators.quality_sql import QUALITY_SQL
 
 REFERENCE_SQL: dict[str, str] = {
     "orders_master": master.ORDERS_MASTER_SQL,
     **ANALYSIS_SQL,
+    **QUALITY_SQL,
 }

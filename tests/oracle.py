@@ -52,6 +52,8 @@ def duck_rows(con, sql):
 
 
 def assert_same(df, con, sql, ordered=False):
+    want_cols = [d[0] for d in con.execute(sql).description]
+    assert df.columns == want_cols, f"columns {df.columns} != {want_cols}"
     got = spark_rows(df)
     want = duck_rows(con, sql)
     if not ordered:
