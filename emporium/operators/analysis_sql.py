@@ -289,11 +289,46 @@ ANALYSIS_SQL: dict[str, str] = {
         f"{mean_2dp('avg_review_score')} AS avg_review_score FROM lf"),
 }
 
+ANALYSIS_SQL.update({
+    "clean_order_reviews": (f"{M}\nSELECT order_id, avg_review_score, review_count, "
+                            f"first_review_date, last_review_answer_date FROM rv"),
+    "clean_order_payments": f"{M}\nSELECT * FROM pm",
+    "clean_product_categories": f"{M}\nSELECT * FROM pc",
+    "clean_order_items": f"{M}\nSELECT * FROM it",
+    "monthly_value_millions": (
+        f"SELECT (year_month || '-01')::DATE AS month_start, year_month, total_orders, "
+        f"(total_payment_value::DECIMAL(38,10) / 1000000)::VARCHAR::DOUBLE AS payment_value_millions, "
+        f"avg_review_score FROM ({TREND}) ORDER BY month_start"),
+    "top_categories_millions": (
+        f"{CATEGORY}\nSELECT product_category, total_orders, "
+        f"(total_item_revenue::DECIMAL(38,10) / 1000000)::VARCHAR::DOUBLE AS revenue_millions, "
+        f"avg_review_score FROM cat WHERE total_orders >= 100 ORDER BY total_item_revenue DESC, "
+        f"product_category NULLS LAST LIMIT 10"),
+    "category_revenue_vs_score": (
+        f"{CATEGORY}\nSELECT {CAT_COLS}, coalesce(product_category IN ('health_beauty', "
+        f"'watches_gifts', 'bed_bath_table', 'sports_leisure', 'computers_accessories', "
+        f"'office_furniture'), false) AS is_focus FROM cat WHERE total_orders >= 500"),
+    "clean_view_checks": (
+        f"{M}\nSELECT 'clean_order_reviews' AS view_name, count(*) AS row_count, "
+        f"count(DISTINCT order_id) AS distinct_keys, NULL::DECIMAL(18,2) AS control_total, "
+        f"{mean_2dp('avg_review_score')} AS mean_score FROM rv UNION ALL "
+        f"SELECT 'clean_order_payments', count(*), count(DISTINCT order_id), "
+        f"sum(total_payment_value)::DECIMAL(18,2), NULL FROM pm UNION ALL "
+        f"SELECT 'clean_product_categories', count(*), count(DISTINCT product_id), "
+        f"(count(*) - count(category_name_clean))::DECIMAL(18,2), NULL FROM pc UNION ALL "
+        f"SELECT 'clean_order_items', count(*), count(DISTINCT order_id), "
+        f"sum(total_item_price)::DECIMAL(18,2), NULL FROM it UNION ALL "
+        f"SELECT 'orders_master', count(*), count(DISTINCT order_id), "
+        f"sum(total_payment_value)::DECIMAL(18,2), {mean_2dp('avg_review_score')} "
+        f"FROM orders_master"),
+})
+
 # Results whose rows come in a defined order (top-k lists and sorted trends).
 ORDERED = {"worst_late_months", "top_states_by_late_orders", "top_cities_by_late_orders",
            "late_order_cities", "delay_severity", "monthly_revenue_trend", "top_states_by_late_rate",
            "city_delivery_risk", "top_revenue_months", "top_categories_by_revenue",
            "lowest_scored_categories", "highest_scored_categories", "seller_risk_table",
            "top_risky_sellers", "seller_late_rates", "top_sellers_by_revenue",
-           "lowest_scored_sellers", "seller_category_revenue", "seller_category_low_scores"}
+           "lowest_scored_sellers", "seller_category_revenue", "seller_category_low_scores",
+           "monthly_value_millions", "top_categories_millions"}
 

@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import clean, dashboard, delivery, quality, revenue, sellers
+from emporium.operators import (checks, clean, dashboard, delivery, exploration, profile,
+                                quality, revenue, sellers)
 from emporium.operators import master as master_ops
 from emporium.sources.marketplace import Marketplace
 
@@ -99,6 +100,14 @@ seller_category_low_scores = over_folder(sellers.seller_category_low_scores)
 marketplace_kpis = over_folder(sellers.marketplace_kpis)
 top_risky_sellers = over_folder(sellers.top_risky_sellers)
 
+# -- checks, profiles and chart datasets --------------------------------
+clean_view_checks = over_folder(checks.clean_view_checks)
+column_profile = over_folder(profile.orders_master_profile)
+approx_column_cardinality = over_folder(profile.orders_master_cardinality)
+monthly_value_millions = over_folder(exploration.monthly_value_millions)
+top_categories_millions = over_folder(exploration.top_categories_millions)
+category_revenue_vs_score = over_folder(exploration.category_revenue_vs_score)
+
 # -- data quality --------------------------------------------------------
 dq_table_row_counts = over_folder(quality.dq_table_row_counts)
 dq_orders_by_status = over_folder(quality.dq_orders_by_status)
