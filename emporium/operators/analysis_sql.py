@@ -297,11 +297,11 @@ ANALYSIS_SQL.update({
     "clean_order_items": f"{M}\nSELECT * FROM it",
     "monthly_value_millions": (
         f"SELECT (year_month || '-01')::DATE AS month_start, year_month, total_orders, "
-        f"(total_payment_value::DECIMAL(38,10) / 1000000)::VARCHAR::DOUBLE AS payment_value_millions, "
+        f"(total_payment_value * 0.000001::DECIMAL(7,6))::VARCHAR::DOUBLE AS payment_value_millions, "
         f"avg_review_score FROM ({TREND}) ORDER BY month_start"),
     "top_categories_millions": (
         f"{CATEGORY}\nSELECT product_category, total_orders, "
-        f"(total_item_revenue::DECIMAL(38,10) / 1000000)::VARCHAR::DOUBLE AS revenue_millions, "
+        f"(total_item_revenue * 0.000001::DECIMAL(7,6))::VARCHAR::DOUBLE AS revenue_millions, "
         f"avg_review_score FROM cat WHERE total_orders >= 100 ORDER BY total_item_revenue DESC, "
         f"product_category NULLS LAST LIMIT 10"),
     "category_revenue_vs_score": (
