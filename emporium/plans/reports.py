@@ -141,8 +141,109 @@ def dq_order_payment_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_order_payment_lookup(mp, quality.busiest_payment_order(mp))
 
 
+
+
+# -- low-review model study ----------------------------------------------
+def _study(spark: SparkSession, folder: str):
+    from emporium.models.study import LowReviewStudy
+    return LowReviewStudy(Marketplace.open(spark, folder).master)
+
+
+def low_review_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and share per low-review flag, for all reviewed orders, train and test."""
+    return _study(spark, folder).label_counts()
+
+
+def model_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Stratified, seeded 80/20 train-test assignment of reviewed orders."""
+    return _study(spark, folder).assignment()
+
+
+def feature_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing count and percent of each model feature, most missing first."""
+    return _study(spark, folder).feature_missing_profile()
+
+
+def train_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Median of each numeric model feature over the train rows."""
+    return _study(spark, folder).train_feature_medians()
+
+
+def logistic_low_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced logistic regression scores of the test orders."""
+    return _study(spark, folder).logistic()
+
+
+def random_forest_low_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced random forest scores of the test orders."""
+    return _study(spark, folder).random_forest()
+
+
+def boosted_trees_low_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the test orders under three boosted-tree configurations."""
+    return _study(spark, folder).boosted_all()
+
+
+def balanced_forest_low_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Undersampling-balanced random forest scores of the test orders."""
+    return _study(spark, folder).balanced_forest()
+
+
+def knn_imputed_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest on KNN-imputed features, at its F1-best threshold."""
+    return _study(spark, folder).knn_imputed_forest()
+
+
+def cluster_feature_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Random forest with a k-means cluster feature, at its F1-best threshold."""
+    return _study(spark, folder).cluster_feature_forest()
+
+
+def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and metrics of the random forest's test scores."""
+    from emporium.models.evaluate import binary_metrics as metrics
+    return metrics(_study(spark, folder).random_forest())
+
+
+def f1_best_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """F1-best probability threshold of the random forest's test scores."""
+    from emporium.models.evaluate import f1_best_threshold as best
+    return best(_study(spark, folder).random_forest())
+
+
+def rescore_at_threshold(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """The random forest's test scores re-labelled at a given threshold."""
+    from emporium.models.evaluate import rescore_at_threshold as rescore
+    return rescore(_study(spark, folder).random_forest(), threshold)
+
+
+def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Inertia and silhouette of k-means for k = 3..8 on the encoded train rows."""
+    return _study(spark, folder).kmeans_sweep()
+
+
+def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and test orders per cluster of the six-cluster k-means."""
+    return _study(spark, folder).cluster_sizes()
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Test metrics of every low-review model, best F1 first."""
+    return _study(spark, folder).model_comparison()
+
+
+def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importances of the random forest's encoded features."""
+    return _study(spark, folder).forest_importances()
+
+
+def f1_gap_top_two(spark: SparkSession, folder: str) -> DataFrame:
+    """F1 gap between the best and the second-best model."""
+    from emporium.models.study import f1_gap_top_two as gap
+    return gap(_study(spark, folder).model_comparison())
+
+
 __all__ = [name for name, value in list(globals().items())
            if callable(value) and not name.startswith("_")
            and name not in ("over_folder", "Marketplace", "Job", "Callable", "DataFrame",
                             "SparkSession")]
-del clean

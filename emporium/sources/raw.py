@@ -25,6 +25,24 @@ def table_path(folder: str, name: str, ext: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{ext}")
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> str:
+    """Path for a file stream over raw table ``name``: its folder as is, or,
+    when the table is a single file, a glob matching exactly that file (file
+    streams watch folders or globs, not single files)."""
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def schema_problems(found: StructType, declared: StructType) -> list[str]:
     """Columns of ``declared`` that are missing from ``found`` or typed differently."""
     have = {f.name: f.dataType for f in found.fields}
