@@ -9,6 +9,7 @@ lost executor recomputes from the checkpoint and not from the master build.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
@@ -42,6 +43,16 @@ MODEL_NAMES = [
 ]
 
 SCORED_COLUMNS = ["order_id", LABEL, "probability", "prediction"]
+ROWS_PER_TASK = 100_000
+
+
+def run_concurrently(tasks: dict):
+    """Run independent fits at once from driver threads; Spark schedules their
+    jobs side by side, which keeps executors busy between the many small jobs
+    of iterative learners."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 class LowReviewStudy:
@@ -92,8 +103,13 @@ class LowReviewStudy:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return encode(self.encoder, self.split_set, ["order_id", LABEL, "split"]) \
-            .checkpoint(eager=True)
+        """Encoded rows, checkpointed.  Tree learners run several jobs per tree
+        level, so the rows are spread over one partition per ROWS_PER_TASK
+        rows: enough tasks at scale, no idle per-task overhead on small sets."""
+        n = self.split_set.count()
+        parts = max(1, -(-n // ROWS_PER_TASK))
+        return (encode(self.encoder, self.split_set, ["order_id", LABEL, "split"])
+                .repartition(parts).checkpoint(eager=True))
 
     @property
     def encoded_train(self) -> DataFrame:
@@ -167,7 +183,8 @@ class LowReviewStudy:
         return self.scored(gbt.fit(train), self.encoded_test)
 
     def boosted_all(self) -> DataFrame:
-        parts = [self.boosted(c).select(F.lit(c).alias("config"), *SCORED_COLUMNS)
+        fitted = run_concurrently({c: (lambda c=c: self.boosted(c)) for c in BOOSTING_CONFIGS})
+        parts = [fitted[c].select(F.lit(c).alias("config"), *SCORED_COLUMNS)
                  for c in BOOSTING_CONFIGS]
         out = parts[0]
         for p in parts[1:]:
@@ -250,34 +267,34 @@ class LowReviewStudy:
 
     # -- comparison -------------------------------------------------------
     def scored_models(self) -> dict[str, DataFrame]:
-        rf = self.random_forest()
-        return {
-            "Logistic Regression": self.logistic(),
-            "Random Forest": rf,
-            "Random Forest Tuned Threshold": self.tuned(rf),
-            "Balanced Random Forest": self.balanced_forest(),
-            "Gradient Boosting A": self.boosted("A"),
-            "Gradient Boosting B": self.boosted("B"),
-            "Gradient Boosting C": self.boosted("C"),
-            "Random Forest KNN Imputation Tuned": self.knn_imputed_forest(),
-            "Random Forest Cluster Feature Tuned": self.cluster_feature_forest(),
+        """Test scores of all nine models; the fits run concurrently."""
+        _ = self.encoded, self.class_counts, self.kmeans_model
+        tasks = {
+            "Logistic Regression": self.logistic,
+            "Random Forest": self.random_forest,
+            "Balanced Random Forest": self.balanced_forest,
+            "Gradient Boosting A": lambda: self.boosted("A"),
+            "Gradient Boosting B": lambda: self.boosted("B"),
+            "Gradient Boosting C": lambda: self.boosted("C"),
+            "Random Forest KNN Imputation Tuned": self.knn_imputed_forest,
+            "Random Forest Cluster Feature Tuned": self.cluster_feature_forest,
         }
+        scored = run_concurrently(tasks)
+        scored["Random Forest Tuned Threshold"] = self.tuned(scored["Random Forest"])
+        return {name: scored[name] for name in MODEL_NAMES}
 
     def model_comparison(self) -> DataFrame:
-        parts = []
-        for name, scored in self.scored_models().items():
-            m = binary_metrics(scored)
-            parts.append(m.select(F.lit(name).alias("model"),
-                                  *[F.round(c, 4).alias(c) for c in ("accuracy", "precision",
-                                                                     "recall")],
-                                  F.round("f1", 4).alias("f1_score")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        # Nine metric rows: materialise them once, they feed the sort and the gap.
-        rows = out.collect()
+        def metrics(name, scored):
+            m = binary_metrics(scored).first()
+            return (name, round(m.accuracy, 4), round(m.precision, 4), round(m.recall, 4),
+                    round(m.f1, 4))
+        models = self.scored_models()
+        # Nine one-row metric aggregates, computed side by side.
+        rows = run_concurrently({n: (lambda n=n, s=s: metrics(n, s)) for n, s in models.items()})
         spark = self.master.sparkSession
-        table = spark.createDataFrame(rows, out.schema)
+        table = spark.createDataFrame(
+            [rows[n] for n in MODEL_NAMES],
+            "model string, accuracy double, precision double, recall double, f1_score double")
         return table.orderBy(F.desc("f1_score"), F.asc("model"))
 
 

@@ -36,11 +36,16 @@ def clean_order_reviews(reviews: DataFrame) -> DataFrame:
 
 def clean_order_payments(payments: DataFrame) -> DataFrame:
     """One row per paid order: exact payment total, payment rows, distinct
-    payment types and the largest number of installments."""
+    payment types and the largest number of installments.
+
+    Payment types come from a small fixed set, so their distinct count is
+    the size of a per-order set (bounded by the number of types); that keeps
+    the summary to a single shuffle instead of the two a distinct aggregate
+    needs."""
     return (payments.groupBy("order_id").agg(
         money_sum("payment_value").alias("total_payment_value"),
         F.count(F.lit(1)).alias("payment_row_count"),
-        F.countDistinct("payment_type").alias("payment_type_count"),
+        F.size(F.collect_set("payment_type")).cast("long").alias("payment_type_count"),
         F.max("payment_installments").alias("max_installments")))
 
 
