@@ -43,7 +43,7 @@ MODEL_NAMES = [
 ]
 
 SCORED_COLUMNS = ["order_id", LABEL, "probability", "prediction"]
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 500_000
 
 
 def run_concurrently(tasks: dict):
@@ -103,11 +103,12 @@ class LowReviewStudy:
 
     @cached_property
     def encoded(self) -> DataFrame:
-        """Encoded rows, checkpointed.  Tree learners run several jobs per tree
-        level, so the rows are spread over one partition per ROWS_PER_TASK
-        rows: enough tasks at scale, no idle per-task overhead on small sets."""
+        """Encoded rows, checkpointed, in at least one partition per core and
+        one per ROWS_PER_TASK rows, so every tree level's pass is spread over
+        all cores without a swarm of tiny tasks."""
         n = self.split_set.count()
-        parts = max(1, -(-n // ROWS_PER_TASK))
+        cores = self.master.sparkSession.sparkContext.defaultParallelism
+        parts = max(cores, -(-n // ROWS_PER_TASK))
         return (encode(self.encoder, self.split_set, ["order_id", LABEL, "split"])
                 .repartition(parts).checkpoint(eager=True))
 
@@ -166,7 +167,8 @@ class LowReviewStudy:
     def _forest(self, trees: int, seed: int) -> RandomForestClassifier:
         return RandomForestClassifier(labelCol=LABEL, weightCol="w", numTrees=trees,
                                       maxDepth=self.forest_depth, seed=seed,
-                                      featureSubsetStrategy="sqrt")
+                                      featureSubsetStrategy="sqrt", cacheNodeIds=True,
+                                      maxMemoryInMB=1024)
 
     @cached_property
     def forest_model(self):

@@ -75,13 +75,17 @@ def clean_product_categories(products: DataFrame, category_names: DataFrame) ->
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
 
 
+LINE_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
+
+
 def unique_order_lines(order_lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeats counted once.
+    """Order lines (the columns the analyses use) with exact repeats counted once.
 
-    Rows sharing (order_id, order_item_id) are copies of one line, so the pair
-    is the de-duplication key; hashing on both columns also spreads a very
-    large order over many tasks."""
-    return order_lines.dropDuplicates(["order_id", "order_item_id"])
+    Rows sharing (order_id, order_item_id) are copies of one line, so a plain
+    ``distinct`` over the used columns drops exactly the copies.  It runs as a
+    hash aggregate keyed on the whole row, which also spreads a very large
+    order over many tasks."""
+    return order_lines.select(*LINE_COLUMNS).distinct()
 
 
 def _line_categories(unique_lines: DataFrame, product_categories: DataFrame) -> DataFrame:

@@ -99,15 +99,25 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def approx_column_cardinality(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct non-null values (HyperLogLog++, relative standard
-    deviation ``rsd``) and exact null count of every column, in one pass."""
-    aggs = []
-    for i, name in enumerate(df.columns):
-        aggs += [F.approx_count_distinct(name, rsd).alias(f"d{i}"),
-                 (F.count(F.lit(1)) - F.count(name)).alias(f"n{i}")]
-    stats = df.agg(*aggs)
-    rows = [F.struct(F.lit(name).alias("column_name"), F.col(f"d{i}").alias("distinct_values"),
-                     F.col(f"n{i}").alias("null_count")) for i, name in enumerate(df.columns)]
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    deviation ``rsd``, so 95 % of estimates lie within about 2 * rsd) and
+    exact null count of every column.
+
+    Rows are unpivoted into (column, 64-bit hash of the value) pairs and one
+    sketch is kept per column group; each task merges its own sketches before
+    the shuffle, so the shuffle carries one sketch per column per task.  Null
+    counts come from one narrow aggregate."""
+    names = df.columns
+    hashed = df.select(F.explode(F.array(*[
+        F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("pos"), F.xxhash64(F.col(c)).alias("h")))
+        for i, c in enumerate(names)])).alias("p")).filter(F.col("p").isNotNull()).select("p.*")
+    sketches = hashed.groupBy("pos").agg(F.approx_count_distinct("h", rsd).alias("distinct_values"))
+    nulls = df.agg(*[(F.count(F.lit(1)) - F.count(c)).alias(f"n{i}") for i, c in enumerate(names)])
+    null_rows = nulls.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"))
+        for i, c in enumerate(names)])).alias("r")).select("r.*")
+    return (null_rows.join(sketches, "pos", "left")
+            .select("pos", "column_name", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
+                    "null_count").orderBy("pos").drop("pos"))
 
 
 def orders_master_profile(mp) -> DataFrame:

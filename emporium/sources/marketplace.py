@@ -17,23 +17,41 @@ from emporium.sources.raw import read_raw
 from emporium.sources.schemas import RAW_TABLES
 
 
+class _LazyTables(dict):
+    """Raw tables of a folder, each read with its declared schema on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str, check: bool):
+        super().__init__()
+        self._spark, self._folder, self._check = spark, folder, check
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        df = read_raw(self._spark, self._folder, name, check=self._check)
+        self[name] = df
+        return df
+
+
 class Marketplace:
-    def __init__(self, tables: dict[str, DataFrame], master: DataFrame | None = None):
-        self.tables = dict(tables)
+    def __init__(self, tables, master: DataFrame | None = None):
+        self.tables = tables if isinstance(tables, _LazyTables) else dict(tables)
         self._stored_master = master
 
     # -- construction -----------------------------------------------------
     @classmethod
     def open(cls, spark: SparkSession, folder: str, check: bool = True) -> "Marketplace":
-        """Bundle of the nine raw tables stored as Parquet under ``folder``."""
-        return cls({name: read_raw(spark, folder, name, check=check) for name in RAW_TABLES})
+        """Bundle of the nine raw tables stored as Parquet under ``folder``.
+
+        Each table is opened (and its schema checked) on first use, so a query
+        touches only the footers of the tables it reads."""
+        return cls(_LazyTables(spark, folder, check))
 
     def with_master(self, master: DataFrame) -> "Marketplace":
         """Same raw tables, with a stored order master used by the analyses."""
         return Marketplace(self.tables, master)
 
     def replace(self, **tables: DataFrame) -> "Marketplace":
-        merged = dict(self.tables)
+        merged = {name: self.tables[name] for name in RAW_TABLES}
         merged.update(tables)
         return Marketplace(merged)
 
@@ -42,7 +60,7 @@ class Marketplace:
 
     @property
     def spark(self) -> SparkSession:
-        return next(iter(self.tables.values())).sparkSession
+        return self.tables["shop_orders"].sparkSession
 
     # -- raw tables -------------------------------------------------------
     @property
