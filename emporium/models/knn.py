@@ -4,18 +4,37 @@ Numerics are standardised with the train mean and deviation.  A missing value
 of feature j in a row becomes the distance-weighted mean of feature j over the
 3 nearest train rows that have it; distance is Euclidean over the features
 both rows have, scaled up by (features / shared features), and a donor at
-distance 0 takes all the weight.  An indicator column marks each feature that
-was missing.
-
-The search is exact.  Rows with a missing value (the queries) are broadcast in
-bounded chunks; every task scans its share of the train rows once per chunk
-with numpy and keeps only its 3 best donors per (query, feature); the final
-3 are picked per (query, feature) by a window over those few partial winners.
-Work grows with queries x donors, so the chunk size bounds memory, not time.
+distance 0 takes all the weight.  Ties in distance go to the smaller donor id.
+An indicator column marks each feature that was missing.
+
+The search is exact and runs as Spark joins, without comparing every row with
+every train row.  A few well-filled, many-valued and weakly correlated
+features are cut into equal-frequency bins (edges from one quantile pass over
+the donors), so every donor falls in a grid cell; a donor missing a blocking
+feature sits in that feature's "any" bin.  The distance over the blocking
+features alone, from a query to the nearest point of a cell, never exceeds the
+query's distance to a donor of that cell (the full distance sums more squared
+terms and scales them up), so it bounds what the cell can offer.
+
+The search runs in rounds.  Each query keeps a searched radius s (all cells
+with bound <= s are done) and its best 3 donors per missing feature so far.
+Its need R is the largest 3rd-best distance over its missing features
+(infinite while a feature has fewer than 3).  Once R <= s no unsearched donor
+can enter a top 3, and the query is final; otherwise the next round searches
+the cells with s < bound <= R (or a growing radius while R is infinite).  The
+first round searches the cells holding the query's own point.
+
+Within a round, (query, cell) pairs meet the cell's donors through a cogroup
+keyed by (cell, donor slice, query slice): a crowded cell is cut into slices
+of at most DONOR_SLICE donors and QUERY_SLICE queries by a hash of the id, so
+no task holds a whole hot cell, and each task emits only its 3 best donors
+per (query, feature), never the pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
@@ -25,7 +44,264 @@ from pyspark.sql import functions as F
 from emporium.models.dataset import CATEGORICAL, LABEL, NUMERIC
 
 NEIGHBOURS = 3
-CHUNK_ROWS = 20_000
+# Grid shape: blocking features, most bins per feature, donors aimed at per cell.
+BLOCK_FEATURES = 3
+MAX_BINS = 32
+CELL_TARGET = 1000
+# Slice bounds of one cogroup task, and queries scored per numpy block.
+DONOR_SLICE = 4096
+QUERY_SLICE = 1024
+QUERY_BLOCK = 64
+# Relative slack on radii so float rounding never skips a cell.
+SLACK = 1e-9
+
+_BEST_SCHEMA = "order_id string, j int, dist double, donor string, value double"
+
+
+def _slack(r):
+    return r * (1 + SLACK) + SLACK
+
+
+class _Grid:
+    """Blocking features with their bin edges and donor value ranges."""
+
+    def __init__(self, dims, edges, lows, highs):
+        self.dims, self.edges, self.lows, self.highs = dims, edges, lows, highs
+
+    @classmethod
+    def fit(cls, donors: DataFrame, width: int) -> "_Grid":
+        """One aggregate pass over the donors: per feature its count, distinct
+        values, range and 1/MAX_BINS quantiles, plus pairwise correlations."""
+        val = [F.when(~F.isnan(F.col("v")[j]), F.col("v")[j]) for j in range(width)]
+        fracs = [i / MAX_BINS for i in range(1, MAX_BINS)]
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for j in range(width):
+            aggs += [F.count(val[j]).alias(f"c{j}"),
+                     F.approx_count_distinct(val[j]).alias(f"d{j}"),
+                     F.min(val[j]).alias(f"lo{j}"), F.max(val[j]).alias(f"hi{j}"),
+                     F.percentile_approx(val[j], fracs, 10_000).alias(f"q{j}")]
+        for a in range(width):
+            for b in range(a + 1, width):
+                aggs.append(F.corr(val[a], val[b]).alias(f"r{a}_{b}"))
+        st = donors.agg(*aggs).first()
+        n = st["n"]
+        best_count = max([st[f"c{j}"] for j in range(width)] + [0])
+        eligible = [j for j in range(width)
+                    if st[f"d{j}"] >= 8 and st[f"c{j}"] > 0 and st[f"c{j}"] >= best_count / 2]
+
+        def corr(a, b):
+            a, b = min(a, b), max(a, b)
+            r = st[f"r{a}_{b}"]
+            return 1.0 if r is None or math.isnan(r) else abs(r)
+
+        dims = []
+        # Greedy: the best-filled, most varied feature first, then each time
+        # the one least correlated with those already taken.
+        while eligible and len(dims) < BLOCK_FEATURES:
+            pick = min(eligible, key=lambda j: (
+                max((corr(j, d) for d in dims), default=0.0), -st[f"c{j}"], -st[f"d{j}"], j))
+            dims.append(pick)
+            eligible.remove(pick)
+        bins = 1
+        if dims:
+            bins = int(round((max(n, 1) / CELL_TARGET) ** (1 / len(dims))))
+            bins = max(2, min(MAX_BINS, bins))
+        edges, lows, highs = [], [], []
+        for j in dims:
+            qs = st[f"q{j}"]
+            picks = [qs[round(i * MAX_BINS / bins) - 1] for i in range(1, bins)]
+            edges.append(sorted(set(float(x) for x in picks)))
+            lows.append(float(st[f"lo{j}"]))
+            highs.append(float(st[f"hi{j}"]))
+        return cls(dims, edges, lows, highs)
+
+    @property
+    def span(self) -> float:
+        """Diameter of the donors' box over the blocking features."""
+        return math.sqrt(sum((h - l) ** 2 for l, h in zip(self.lows, self.highs)))
+
+    @property
+    def step(self) -> float:
+        """Mean bin width: the first radius tried for a query still short of donors."""
+        widths = [(h - l) / (len(e) + 1) for e, l, h in zip(self.edges, self.lows, self.highs)]
+        return max(sum(widths) / len(widths), 1e-6) if widths else 1.0
+
+    def bin_of(self, k: int):
+        x = F.col("v")[self.dims[k]]
+        idx = F.lit(0)
+        for e in self.edges[k]:
+            idx = idx + (x >= F.lit(e)).cast("int")
+        return F.when(F.isnan(x), F.lit(-1)).otherwise(idx)
+
+    def cell_key(self, bins):
+        key = F.lit(0).cast("long")
+        for k, b in enumerate(bins):
+            key = key + (b + 1).cast("long") * F.lit((MAX_BINS + 2) ** k).cast("long")
+        return key
+
+    def intervals(self, k: int):
+        e, lo, hi = self.edges[k], self.lows[k], self.highs[k]
+        bounds = [lo] + e + [hi]
+        return [(i, bounds[i], bounds[i + 1]) for i in range(len(e) + 1)]
+
+
+def _empty() -> pd.DataFrame:
+    # Typed columns: Arrow cannot convert untyped empty columns to the schema.
+    return pd.DataFrame({"order_id": np.array([], object), "j": np.array([], "int32"),
+                         "dist": np.array([], "float64"), "donor": np.array([], object),
+                         "value": np.array([], "float64")})
+
+
+def _nearest(qdf: pd.DataFrame, ddf: pd.DataFrame) -> pd.DataFrame:
+    """Best NEIGHBOURS donors of ``ddf`` per (query, missing feature) of ``qdf``."""
+    if qdf.empty or ddf.empty:
+        return _empty()
+    ddf = ddf.sort_values("order_id", kind="stable")
+    d_ids = ddf["order_id"].to_numpy()
+    dm = np.vstack(ddf["v"].to_numpy()).astype("float64")
+    d_present = ~np.isnan(dm)
+    dz = np.nan_to_num(dm)
+    width = dm.shape[1]
+    q_ids_all = qdf["order_id"].to_numpy()
+    qm_all = np.vstack(qdf["v"].to_numpy()).astype("float64")
+    out = []
+    for start in range(0, len(qdf), QUERY_BLOCK):
+        q_ids = q_ids_all[start:start + QUERY_BLOCK]
+        qm = qm_all[start:start + QUERY_BLOCK]
+        q_present = ~np.isnan(qm)
+        both = q_present[:, None, :] & d_present[None, :, :]
+        diff = np.where(both, dz[None, :, :] - np.nan_to_num(qm)[:, None, :], 0.0)
+        shared = both.sum(2)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            dist = np.sqrt(width / shared * (diff ** 2).sum(2))
+        dist[shared == 0] = np.inf
+        for j in range(width):
+            q_sel = np.flatnonzero(~q_present[:, j])
+            d_sel = np.flatnonzero(d_present[:, j])
+            if q_sel.size == 0 or d_sel.size == 0:
+                continue
+            sub = dist[np.ix_(q_sel, d_sel)]
+            # Donors are in id order, so a stable sort breaks distance ties by id.
+            order = np.argsort(sub, axis=1, kind="stable")[:, :NEIGHBOURS]
+            rows = np.repeat(np.arange(q_sel.size), order.shape[1])
+            picked = d_sel[order.ravel()]
+            dd = sub[rows, order.ravel()]
+            keep = np.isfinite(dd)
+            out.append(pd.DataFrame({
+                "order_id": q_ids[q_sel[rows[keep]]], "j": np.full(keep.sum(), j, "int32"),
+                "dist": dd[keep], "donor": d_ids[picked[keep]], "value": dm[picked[keep], j]}))
+    if not out:
+        return _empty()
+    return pd.concat(out, ignore_index=True)
+
+
+def _cells_within(grid: _Grid, queries: DataFrame) -> DataFrame:
+    """(order_id, v, cell) for every cell whose bound lies in (s_from, s_to]
+    of the query's row; queries carry columns s_from and s_to."""
+    rows = queries
+    gaps = []
+    for k in range(len(grid.dims)):
+        x = F.col("v")[grid.dims[k]]
+        table = F.array(*[F.struct(F.lit(i).alias("bin"), F.lit(lo).alias("lo"),
+                                   F.lit(hi).alias("hi"))
+                          for i, lo, hi in grid.intervals(k)])
+        with_gap = F.transform(table, lambda s: F.struct(
+            s["bin"].alias("bin"),
+            F.greatest(s["lo"] - x, F.lit(0.0), x - s["hi"]).alias("gap")))
+        any_bin = F.array(F.struct(F.lit(-1).alias("bin"), F.lit(0.0).alias("gap")))
+        all_bins = F.transform(table, lambda s: F.struct(s["bin"].alias("bin"),
+                                                         F.lit(0.0).alias("gap")))
+        near = F.filter(with_gap, lambda s: s["gap"] <= F.col("s_to"))
+        choice = F.when(F.isnan(x), F.concat(any_bin, all_bins)).otherwise(
+            F.concat(any_bin, near))
+        rows = rows.withColumn(f"_b{k}", F.explode(choice))
+        gaps.append(F.col(f"_b{k}.gap"))
+    bound = F.sqrt(sum((g * g for g in gaps), F.lit(0.0)))
+    cell = grid.cell_key([F.col(f"_b{k}.bin") for k in range(len(grid.dims))])
+    return (rows.filter((bound > F.col("s_from")) & (bound <= F.col("s_to")))
+            .select("order_id", "v", cell.alias("cell")))
+
+
+def _round(grid: _Grid, donors: DataFrame, cells: DataFrame, active: DataFrame) -> DataFrame:
+    """Best donors per (query, feature) among the cells this round reaches."""
+    reach = _cells_within(grid, active).join(cells, "cell")
+    per_cell = reach.groupBy("cell").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(QUERY_SLICE)).cast("int").alias("n_q"))
+    q_side = (reach.join(per_cell, "cell")
+              .withColumn("qslice", F.pmod(F.xxhash64("order_id", F.lit(1)), F.col("n_q")))
+              .withColumn("dslice", F.explode(F.sequence(F.lit(0), F.col("n_d") - 1)))
+              .select("cell", "dslice", "qslice", "order_id", "v"))
+    d_side = (donors.join(per_cell, "cell")
+              .withColumn("qslice", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
+              .select("cell", "dslice", "qslice", "order_id", "v"))
+    keys = ["cell", "dslice", "qslice"]
+    return (q_side.groupBy(*keys).cogroup(d_side.groupBy(*keys))
+            .applyInPandas(lambda q, d: _nearest(q, d), _BEST_SCHEMA))
+
+
+def _top(candidates: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("order_id", "j").orderBy("dist", "donor"))
+    return candidates.withColumn("_rk", rank).filter(F.col("_rk") <= NEIGHBOURS).drop("_rk")
+
+
+def _need(queries: DataFrame, best: DataFrame, width: int) -> DataFrame:
+    """(order_id, need): the largest NEIGHBOURS-th best distance over the
+    query's missing features, infinite while one has fewer donors."""
+    missing = queries.select("order_id", F.explode(F.filter(
+        F.sequence(F.lit(0), F.lit(width - 1)), lambda j: F.isnan(F.col("v")[j]))).alias("j"))
+    stats = best.groupBy("order_id", "j").agg(F.count(F.lit(1)).alias("n"),
+                                              F.max("dist").alias("far"))
+    joined = missing.join(stats, ["order_id", "j"], "left")
+    short = F.coalesce(F.col("n"), F.lit(0)) < NEIGHBOURS
+    return joined.groupBy("order_id").agg(F.max(
+        F.when(short, F.lit(float("inf"))).otherwise(F.col("far"))).alias("need"))
+
+
+def neighbour_values(donors: DataFrame, queries: DataFrame) -> DataFrame:
+    """(order_id, j, imputed) for each missing cell of ``queries``.
+
+    Both inputs hold (order_id string, v array<double>) with NaN for a missing
+    value; every query row should miss at least one value."""
+    width = len(NUMERIC) if not queries.take(1) else len(queries.first()["v"])
+    grid = _Grid.fit(donors, width)
+    placed = donors.withColumn("cell", grid.cell_key(
+        [grid.bin_of(k) for k in range(len(grid.dims))]))
+    cells = placed.groupBy("cell").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(DONOR_SLICE)).cast("int").alias("n_d"))
+    placed = (placed.join(cells, "cell")
+              .withColumn("dslice", F.pmod(F.xxhash64("order_id", F.lit(2)), F.col("n_d")))
+              .select("cell", "dslice", "order_id", "v").checkpoint(eager=True))
+    cells = cells.checkpoint(eager=True)
+    span, step = grid.span, grid.step
+
+    best = None
+    active = queries.select("order_id", "v", F.lit(-1.0).alias("s_from"),
+                            F.lit(0.0).alias("s_to"))
+    while True:
+        bounds = active.select("order_id", "v", _slack(F.col("s_from")).alias("s_from"),
+                               _slack(F.col("s_to")).alias("s_to"))
+        found = _round(grid, placed, cells, bounds)
+        best = _top(found if best is None else best.unionByName(found)).checkpoint(eager=True)
+        searched = active.select("order_id", "v", F.col("s_to").alias("s"))
+        need = _need(searched, best, width)
+        state = searched.join(need, "order_id", "left").withColumn(
+            "need", F.coalesce(F.col("need"), F.lit(float("inf"))))
+        s, r = F.col("s"), F.col("need")
+        grow = F.when(F.lit(4.0) * s >= F.lit(span), F.lit(float("inf"))).otherwise(
+            F.greatest(F.lit(4.0) * s, F.lit(step)))
+        active = (state.filter(r > s)
+                  .select("order_id", "v", s.alias("s_from"),
+                          F.when(r == F.lit(float("inf")), grow).otherwise(r).alias("s_to"))
+                  .checkpoint(eager=True))
+        if active.isEmpty():
+            break
+
+    zero = F.max((F.col("dist") == 0).cast("int")).over(Window.partitionBy("order_id", "j"))
+    weighted = best.withColumn("_zero", zero).withColumn(
+        "wt", F.when(F.col("_zero") == 1, (F.col("dist") == 0).cast("double"))
+        .otherwise(1.0 / F.col("dist")))
+    return weighted.groupBy("order_id", "j").agg(
+        (F.sum(F.col("wt") * F.col("value")) / F.sum("wt")).alias("imputed"))
 
 
 def _standardised(study) -> tuple[DataFrame, list[str]]:
@@ -44,52 +320,6 @@ def _standardised(study) -> tuple[DataFrame, list[str]]:
     return base, NUMERIC
 
 
-def _neighbour_values(donors: DataFrame, queries_pd: pd.DataFrame) -> DataFrame:
-    """(order_id, feature index, imputed value) for each missing cell of the queries."""
-    spark = donors.sparkSession
-    q_ids = queries_pd["order_id"].to_numpy()
-    q_mat = np.vstack(queries_pd["v"].to_numpy()).astype("float64")
-    bc = spark.sparkContext.broadcast((q_ids, q_mat))
-    width = len(NUMERIC)
-
-    def best(batches):
-        ids, qm = bc.value
-        q_present = ~np.isnan(qm)
-        for batch in batches:
-            dm = np.vstack(batch["v"].to_numpy()).astype("float64")
-            d_ids = batch["order_id"].to_numpy()
-            d_present = ~np.isnan(dm)
-            out = []
-            for qi in range(len(ids)):
-                both = q_present[qi][None, :] & d_present
-                diff = np.where(both, dm - np.nan_to_num(qm[qi])[None, :], 0.0)
-                shared = both.sum(1)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    dist = np.sqrt(width / shared * (diff ** 2).sum(1))
-                dist[shared == 0] = np.inf
-                for j in np.flatnonzero(~q_present[qi]):
-                    ok = np.flatnonzero(d_present[:, j] & np.isfinite(dist))
-                    if ok.size == 0:
-                        continue
-                    order = np.lexsort((d_ids[ok], dist[ok]))[:NEIGHBOURS]
-                    pick = ok[order]
-                    out.append(pd.DataFrame({"order_id": ids[qi], "j": j, "dist": dist[pick],
-                                             "donor": d_ids[pick], "value": dm[pick, j]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    schema = "order_id string, j int, dist double, donor string, value double"
-    partial = donors.mapInPandas(best, schema)
-    rank = F.row_number().over(Window.partitionBy("order_id", "j").orderBy("dist", "donor"))
-    top = partial.withColumn("rk", rank).filter(F.col("rk") <= NEIGHBOURS)
-    zero = F.max((F.col("dist") == 0).cast("int")).over(Window.partitionBy("order_id", "j"))
-    weighted = top.withColumn("_zero", zero).withColumn(
-        "wt", F.when(F.col("_zero") == 1, (F.col("dist") == 0).cast("double"))
-        .otherwise(1.0 / F.col("dist")))
-    return weighted.groupBy("order_id", "j").agg(
-        (F.sum(F.col("wt") * F.col("value")) / F.sum("wt")).alias("imputed"))
-
-
 def knn_impute_features(study) -> DataFrame:
     """Encoded rows (order_id, label, split, features) with KNN-imputed numerics,
     missing indicators and the one-hot categorical blocks of the study's encoder."""
@@ -100,28 +330,13 @@ def knn_impute_features(study) -> DataFrame:
         missing_any = missing_any | F.col(c).isNull()
     donors = base.filter(F.col("split") == "train").select("order_id", as_array.alias("v"))
     queries = base.filter(missing_any).select("order_id", as_array.alias("v"))
-    filled = None
-    # Queries are the rows with a gap; they reach the driver only in chunks of
-    # about CHUNK_ROWS rows, cut by a hash of the id.
-    n_queries = queries.count()
-    n_chunks = max(1, -(-n_queries // CHUNK_ROWS))
-    with_chunk = queries.withColumn("_c", F.pmod(F.xxhash64("order_id"), F.lit(n_chunks)))
-    for c in range(n_chunks):
-        part = with_chunk.filter(F.col("_c") == c).select("order_id", "v").toPandas()
-        if part.empty:
-            continue
-        vals = _neighbour_values(donors, part)
-        filled = vals if filled is None else filled.unionByName(vals)
+    filled = neighbour_values(donors, queries)
     cols = ["order_id", LABEL, "split", *CATEGORICAL]
-    if filled is not None:
-        wide = filled.groupBy("order_id").pivot("j", list(range(len(numeric)))).agg(
-            F.first("imputed"))
-        wide = wide.select("order_id", *[F.col(str(j)).alias(f"_imp{j}")
-                                         for j in range(len(numeric))])
-        base = base.join(wide, "order_id", "left")
-    else:
-        base = base.select("*", *[F.lit(None).cast("double").alias(f"_imp{j}")
-                                  for j in range(len(numeric))])
+    wide = filled.groupBy("order_id").pivot("j", list(range(len(numeric)))).agg(
+        F.first("imputed"))
+    wide = wide.select("order_id", *[F.col(str(j)).alias(f"_imp{j}")
+                                     for j in range(len(numeric))])
+    base = base.join(wide, "order_id", "left")
     train_missing = study.train.agg(*[(F.count(F.lit(1)) - F.count(c)).alias(c)
                                       for c in numeric]).first()
     flagged = [c for c in numeric if train_missing[c] > 0]

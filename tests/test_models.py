@@ -82,27 +82,61 @@ def test_metrics_and_rescore(spark):
     assert (empty.accuracy, empty.f1) == (0.0, 0.0)
 
 
-def test_knn_neighbour_values_match_brute_force(spark):
+def _brute_force_fill(donors, queries, width):
+    want = {}
+    for qi, q in enumerate(queries):
+        for j in np.flatnonzero(np.isnan(q)):
+            dists = []
+            for di, d in enumerate(donors):
+                if np.isnan(d[j]):
+                    continue
+                both = ~np.isnan(q) & ~np.isnan(d)
+                if not both.any():
+                    continue
+                dist = math.sqrt(width / both.sum() * ((q[both] - d[both]) ** 2).sum())
+                dists.append((dist, f"d{di:05d}", d[j]))
+            near = sorted(dists)[:3]
+            if not near:
+                continue
+            if any(dd == 0 for dd, _, _ in near):
+                zero = [v for dd, _, v in near if dd == 0]
+                want[(f"q{qi}", int(j))] = sum(zero) / len(zero)
+            else:
+                want[(f"q{qi}", int(j))] = (sum(v / dd for dd, _, v in near)
+                                            / sum(1 / dd for dd, _, _ in near))
+    return want
+
+
+def test_knn_neighbour_values_match_brute_force(spark, monkeypatch):
     from emporium.models import knn
+    # Small cells and slices so the grid, the later rounds and the slicing of
+    # crowded cells all take part on a few hundred rows.
+    monkeypatch.setattr(knn, "CELL_TARGET", 20)
+    monkeypatch.setattr(knn, "DONOR_SLICE", 16)
+    monkeypatch.setattr(knn, "QUERY_SLICE", 4)
     rng = np.random.default_rng(5)
     width = len(NUMERIC)
-    donors = rng.normal(size=(60, width))
+    donors = rng.normal(size=(400, width))
     donors[rng.random(donors.shape) < 0.1] = np.nan
-    queries = rng.normal(size=(5, width))
-    queries[:, [2, 4]] = np.nan
-    d_df = spark.createDataFrame([(f"d{i}", [float(x) for x in row]) for i, row in enumerate(donors)],
-                                 "order_id string, v array<double>").repartition(3)
-    import pandas as pd
-    q_pd = pd.DataFrame({"order_id": [f"q{i}" for i in range(5)], "v": list(queries)})
-    got = {(r.order_id, r.j): r.imputed for r in knn._neighbour_values(d_df, q_pd).collect()}
-    for qi, j in itertools.product(range(5), (2, 4)):
-        dists = []
-        for di in range(60):
-            if np.isnan(donors[di, j]):
-                continue
-            both = ~np.isnan(queries[qi]) & ~np.isnan(donors[di])
-            dist = math.sqrt(width / both.sum() * ((queries[qi][both] - donors[di][both]) ** 2).sum())
-            dists.append((dist, f"d{di}", donors[di, j]))
-        near = sorted(dists)[:3]
-        want = sum(v / d for d, _, v in near) / sum(1 / d for d, _, _ in near)
-        assert got[(f"q{qi}", j)] == pytest.approx(want)
+    # A hot cell: many donors on one point, and a column with few values.
+    donors[:120, :] = np.round(donors[:120, :], 0)
+    donors[:, 5] = rng.integers(0, 3, size=400)
+    queries = rng.normal(size=(40, width))
+    queries[rng.random(queries.shape) < 0.25] = np.nan
+    queries[:, 3] = np.nan
+    # A query equal to a donor (distance 0) and one far outside the donors.
+    queries[0] = donors[7]
+    queries[0, 3] = np.nan
+    queries[1] = 25.0
+    queries[1, [3, 9]] = np.nan
+    d_df = spark.createDataFrame(
+        [(f"d{i:05d}", [float(x) for x in row]) for i, row in enumerate(donors)],
+        "order_id string, v array<double>").repartition(3)
+    q_df = spark.createDataFrame(
+        [(f"q{i}", [float(x) for x in row]) for i, row in enumerate(queries)],
+        "order_id string, v array<double>").repartition(2)
+    got = {(r.order_id, r.j): r.imputed for r in knn.neighbour_values(d_df, q_df).collect()}
+    want = _brute_force_fill(donors, queries, width)
+    assert set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value), key
