@@ -235,6 +235,9 @@ def _round(grid: _Grid, donors: DataFrame, cells: DataFrame, active: DataFrame)
               .withColumn("qslice", F.explode(F.sequence(F.lit(0), F.col("n_q") - 1)))
               .select("cell", "dslice", "qslice", "order_id", "v"))
     keys = ["cell", "dslice", "qslice"]
+    # Fresh column ids on one side: both sides may stem from the same table,
+    # which a cogroup (unlike a join) does not tell apart by itself.
+    d_side = d_side.select(*[F.col(c).alias(c) for c in d_side.columns])
     return (q_side.groupBy(*keys).cogroup(d_side.groupBy(*keys))
             .applyInPandas(lambda q, d: _nearest(q, d), _BEST_SCHEMA))
 
