@@ -3,14 +3,14 @@
 Both profiles run as a fixed number of distributed passes whatever the row
 count: one wide aggregate for null counts and ranges, and for text columns a
 single unpivot to (column, value) pairs that is de-duplicated by a shuffle on
-the pair, so no column's values are ever gathered in one place.  Only the
-first 31 distinct values of each text column (a per-column top-k, pruned
-inside each task before the shuffle) are collected, to list small domains.
+the pair, so no column's values are ever gathered in one place.  Values are
+collected only for columns with at most 30 distinct values, to list small
+domains; the distinct counts decide which columns those are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, NumericType, StringType, TimestampNTZType,
                                TimestampType)
@@ -32,7 +32,8 @@ def _number_text(c: Column, dt) -> Column:
 
 
 def _text_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per text column: distinct count, smallest value and up to 31 smallest values."""
+    """Per text column: distinct count, smallest value and, for columns with at
+    most MAX_LISTED_VALUES distinct values, all of them sorted."""
     if not columns:
         return df.sparkSession.createDataFrame(
             [], "column_name string, n bigint, smallest string, firsts array<string>")
@@ -41,8 +42,8 @@ def _text_values(df: DataFrame, columns: list[str]) -> DataFrame:
     ])).alias("p")).select("p.*").filter(F.col("value").isNotNull()).distinct())
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
                                               F.min("value").alias("smallest"))
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
-    firsts = (pairs.withColumn("rk", rank).filter(F.col("rk") <= MAX_LISTED_VALUES + 1)
+    small = counts.filter(F.col("n") <= MAX_LISTED_VALUES).select("column_name")
+    firsts = (pairs.join(F.broadcast(small), "column_name")
               .groupBy("column_name").agg(F.array_sort(F.collect_list("value")).alias("firsts")))
     return counts.join(firsts, "column_name", "left")
 

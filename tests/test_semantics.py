@@ -133,3 +133,31 @@ def test_payment_lookup_sorted(spark):
     rows = quality.dq_order_payment_lookup(mp, "o1").collect()
     assert [r.payment_sequential for r in rows] == [1, 2]
     assert quality.dq_order_payment_lookup(mp, "zz").count() == 0
+
+
+def test_column_profile_lists_small_domains_and_sketches_large_ones(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from emporium.operators.profile import approx_column_cardinality, column_profile
+    rows = []
+    for i in range(40):
+        rows.append((f"id{i:02d}", ["b", "a", None][i % 3], i, i * 0.5 if i != 3 else None,
+                     dt.datetime(2018, 1, 1, 0, 0, i), Decimal(i)))
+    rows.append(rows[0])  # a repeated row must not change distinct counts
+    df = spark.createDataFrame(
+        rows, "k string, status string, n int, x double, t timestamp, d decimal(10,2)")
+    got = {r.column_name: r for r in column_profile(df).collect()}
+    assert [r for r in got] == ["k", "status", "n", "x", "t", "d"]
+    assert got["k"].value_range == "e.g. id00 (40 unique)"
+    assert got["status"].value_range == "a, b"
+    assert (got["status"].missing_count, got["status"].missing_pct) == (13, 31.71)
+    assert got["n"].value_range == "0 to 39"
+    assert got["x"].value_range == "0.0 to 19.5"
+    assert got["x"].missing_count == 1
+    assert got["t"].value_range == "2018-01-01 00:00:00 to 2018-01-01 00:00:39"
+    assert got["d"].value_range == "0 to 39"
+    card = {r.column_name: (r.distinct_values, r.null_count)
+            for r in approx_column_cardinality(df).collect()}
+    assert card["status"] == (2, 13) and card["x"][1] == 1
+    assert abs(card["k"][0] - 40) <= 2
