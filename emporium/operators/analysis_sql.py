@@ -268,6 +268,14 @@ ANALYSIS_SQL: dict[str, str] = {
         f"late_orders, late_order_rate, total_item_revenue, avg_review_score FROM sd "
         f"LEFT JOIN sellers s ON sd.seller_id = s.seller_id "
         f"ORDER BY late_order_rate DESC, late_orders DESC, sd.seller_id LIMIT 15"),
+    "state_route_late_rates": (
+        f"{M},\nroutes AS (SELECT DISTINCT ol.order_id, s.seller_state FROM ol "
+        f"JOIN sellers s ON ol.seller_id = s.seller_id WHERE s.seller_state IS NOT NULL)\n"
+        f"SELECT r.seller_state, m.customer_state, {LATE_METRICS} FROM routes r "
+        f"JOIN orders_master m ON r.order_id = m.order_id "
+        f"WHERE m.order_status = 'delivered' AND m.order_delivered_customer_date IS NOT NULL "
+        f"AND m.customer_state IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 100 "
+        f"ORDER BY late_order_rate DESC, delivered_orders DESC, 1, 2"),
     "top_sellers_by_revenue": (f"{SELLER_LINES}\nSELECT * FROM sl WHERE total_orders >= 50 "
                                f"ORDER BY total_item_revenue DESC, seller_id LIMIT 15"),
     "lowest_scored_sellers": (
@@ -329,6 +337,7 @@ ORDERED = {"worst_late_months", "top_states_by_late_orders", "top_cities_by_late
            "city_delivery_risk", "top_revenue_months", "top_categories_by_revenue",
            "lowest_scored_categories", "highest_scored_categories", "seller_risk_table",
            "top_risky_sellers", "seller_late_rates", "top_sellers_by_revenue",
+           "state_route_late_rates",
            "lowest_scored_sellers", "seller_category_revenue", "seller_category_low_scores",
            "monthly_value_millions", "top_categories_millions"}
 

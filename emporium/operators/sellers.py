@@ -107,6 +107,33 @@ def top_risky_sellers(mp, n: int = 5) -> DataFrame:
     return top(seller_risk_table(mp), n, F.desc("total_item_revenue"), F.asc("seller_id"))
 
 
+def state_route_late_rates(mp, min_orders: int = 100) -> DataFrame:
+    """Late-delivery rate per route (seller state, customer state) with at
+    least ``min_orders`` delivered dated orders, worst first.
+
+    An order counts once on each route it ships over: its lines are reduced
+    to distinct (order, seller state) pairs, so two sellers of one state count
+    once and sellers of two states put the order on both routes.  Routes with
+    an unknown state on either end are left out.  The few routes are summed
+    per task before the shuffle, so a state holding most orders costs no more
+    than any other."""
+    states = _seller_location(mp).select("seller_id", "seller_state")
+    origins = (mp.unique_lines.select("order_id", "seller_id")
+               .join(states, "seller_id")
+               .filter(F.col("seller_state").isNotNull())
+               .select("order_id", "seller_state").distinct())
+    orders = delivered_dated(mp.master).filter(F.col("customer_state").isNotNull()).select(
+        "order_id", "customer_state", "is_late", "avg_review_score")
+    routes = origins.join(orders, "order_id").groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        count_where(is_late()).alias("late_orders"),
+        pct2(count_where(is_late()), F.count(F.lit(1))).alias("late_order_rate"),
+        mean2_hundredths("avg_review_score").alias("avg_review_score"))
+    return min_rows(routes, "delivered_orders", min_orders).orderBy(
+        F.desc("late_order_rate"), F.desc("delivered_orders"), F.asc("seller_state"),
+        F.asc("customer_state"))
+
+
 def seller_category_metrics(mp, min_orders: int = 50) -> DataFrame:
     """Per (seller, location, clean category) with enough orders."""
     lines = mp.line_facts.join(_seller_location(mp), "seller_id", "left")

@@ -95,6 +95,7 @@ revenue_kpis = over_folder(revenue.revenue_kpis)
 top_sellers_by_revenue = over_folder(sellers.top_sellers_by_revenue)
 lowest_scored_sellers = over_folder(sellers.lowest_scored_sellers)
 seller_late_rates = over_folder(sellers.seller_late_rates)
+state_route_late_rates = over_folder(sellers.state_route_late_rates)
 seller_category_revenue = over_folder(sellers.seller_category_revenue)
 seller_category_low_scores = over_folder(sellers.seller_category_low_scores)
 marketplace_kpis = over_folder(sellers.marketplace_kpis)

@@ -53,7 +53,7 @@ ANALYSES = {
     **{name: getattr(sellers, name) for name in (
         "top_sellers_by_revenue", "lowest_scored_sellers", "seller_late_rates",
         "seller_category_revenue", "seller_category_low_scores", "marketplace_kpis",
-        "top_risky_sellers")},
+        "top_risky_sellers", "state_route_late_rates")},
     **{name: getattr(dashboard, name) for name in (
         "dashboard_headline_kpis", "dashboard_delivery_kpis", "state_revenue_dashboard",
         "top_states_by_late_rate")},

@@ -161,3 +161,20 @@ def test_column_profile_lists_small_domains_and_sketches_large_ones(spark):
             for r in approx_column_cardinality(df).collect()}
     assert card["status"] == (2, 13) and card["x"][1] == 1
     assert abs(card["k"][0] - 40) <= 2
+
+
+def test_route_counts_an_order_once_per_seller_state(spark):
+    from emporium.operators.sellers import state_route_late_rates
+    customers = [(f"co{i}", f"u{i}", "01000", "somewhere", "AA") for i in (1, 2)]
+    sellers = [("s1", "02000", "x", "BB"), ("s2", "02000", "y", "BB"), ("s3", "03000", "z", "CC")]
+    mp = marketplace(
+        spark,
+        shop_orders=[order("o1", delivered=ts(days=12)), order("o2", delivered=ts(days=5))],
+        shop_customers=customers,
+        sellers=sellers,
+        # o1: two sellers of one state; o2: sellers of two states.
+        order_lines=[line("o1", 1, "p1", "s1"), line("o1", 2, "p2", "s2"),
+                     line("o2", 1, "p1", "s1"), line("o2", 2, "p3", "s3")],
+        order_reviews=[review("o1", 1), review("o2", 5)])
+    got = [tuple(r) for r in state_route_late_rates(mp, min_orders=1).collect()]
+    assert got == [("BB", "AA", 2, 1, 50.0, 3.0), ("CC", "AA", 1, 0, 0.0, 5.0)]
