@@ -265,7 +265,8 @@ def neighbour_values(donors: DataFrame, queries: DataFrame) -> DataFrame:
 
     Both inputs hold (order_id string, v array<double>) with NaN for a missing
     value; every query row should miss at least one value."""
-    width = len(NUMERIC) if not queries.take(1) else len(queries.first()["v"])
+    first = queries.take(1)
+    width = len(first[0]["v"]) if first else len(NUMERIC)
     grid = _Grid.fit(donors, width)
     placed = donors.withColumn("cell", grid.cell_key(
         [grid.bin_of(k) for k in range(len(grid.dims))]))
