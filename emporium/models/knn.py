@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.models.dataset import CATEGORICAL, LABEL, NUMERIC
+from emporium.session import ensure_checkpoint_dir
 
 NEIGHBOURS = 3
 # Grid shape: blocking features, most bins per feature, donors aimed at per cell.
@@ -265,6 +266,7 @@ def neighbour_values(donors: DataFrame, queries: DataFrame) -> DataFrame:
 
     Both inputs hold (order_id string, v array<double>) with NaN for a missing
     value; every query row should miss at least one value."""
+    ensure_checkpoint_dir(donors.sparkSession)
     first = queries.take(1)
     width = len(first[0]["v"]) if first else len(NUMERIC)
     grid = _Grid.fit(donors, width)

@@ -41,13 +41,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the configured checkpoint folder; only when none is configured
-    (a local session, as in tests) take a fresh private folder."""
+    """Return the configured checkpoint folder.  Only a local-mode session
+    with none configured (as in tests) takes a fresh private folder; on a
+    cluster a machine-local folder would not survive a lost executor, so the
+    shared folder must be named in ``spark.checkpoint.dir``."""
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="emporium-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
