@@ -11,7 +11,11 @@ The search is exact and runs as Spark joins, without comparing every row with
 every train row.  A few well-filled, many-valued and weakly correlated
 features are cut into equal-frequency bins (edges from one quantile pass over
 the donors), so every donor falls in a grid cell; a donor missing a blocking
-feature sits in that feature's "any" bin.  The distance over the blocking
+feature sits in that feature's "any" bin.  A feature the query lacks bounds
+nothing, so cells are keyed per pattern of present blocking features: in the
+cells of a pattern, the features it lacks do not split the donors, and a query
+never fans out over their bins.  Donors are placed once per pattern that occurs
+among the queries (at most 2^BLOCK_FEATURES).  The distance over the blocking
 features alone, from a query to the nearest point of a cell, never exceeds the
 query's distance to a donor of that cell (the full distance sums more squared
 terms and scales them up), so it bounds what the cell can offer.
@@ -134,10 +138,20 @@ class _Grid:
             idx = idx + (x >= F.lit(e)).cast("int")
         return F.when(F.isnan(x), F.lit(-1)).otherwise(idx)
 
-    def cell_key(self, bins):
-        key = F.lit(0).cast("long")
-        for k, b in enumerate(bins):
-            key = key + (b + 1).cast("long") * F.lit((MAX_BINS + 2) ** k).cast("long")
+    def pattern(self):
+        """Bit k set where the row has blocking feature k."""
+        bits = F.lit(0)
+        for k, j in enumerate(self.dims):
+            bits = bits + F.when(~F.isnan(F.col("v")[j]), F.lit(1 << k)).otherwise(F.lit(0))
+        return bits
+
+    @staticmethod
+    def cell_key(bins, pattern):
+        """Cell id from the query pattern and one bin per blocking feature
+        (-1: the donor lacks it; -2: the pattern lacks it)."""
+        key = pattern.cast("long")
+        for b in bins:
+            key = key * F.lit(MAX_BINS + 3).cast("long") + (b + 2).cast("long")
         return key
 
     def intervals(self, k: int):
@@ -210,15 +224,13 @@ def _cells_within(grid: _Grid, queries: DataFrame) -> DataFrame:
             s["bin"].alias("bin"),
             F.greatest(s["lo"] - x, F.lit(0.0), x - s["hi"]).alias("gap")))
         any_bin = F.array(F.struct(F.lit(-1).alias("bin"), F.lit(0.0).alias("gap")))
-        all_bins = F.transform(table, lambda s: F.struct(s["bin"].alias("bin"),
-                                                         F.lit(0.0).alias("gap")))
+        unsplit = F.array(F.struct(F.lit(-2).alias("bin"), F.lit(0.0).alias("gap")))
         near = F.filter(with_gap, lambda s: s["gap"] <= F.col("s_to"))
-        choice = F.when(F.isnan(x), F.concat(any_bin, all_bins)).otherwise(
-            F.concat(any_bin, near))
+        choice = F.when(F.isnan(x), unsplit).otherwise(F.concat(any_bin, near))
         rows = rows.withColumn(f"_b{k}", F.explode(choice))
         gaps.append(F.col(f"_b{k}.gap"))
     bound = F.sqrt(sum((g * g for g in gaps), F.lit(0.0)))
-    cell = grid.cell_key([F.col(f"_b{k}.bin") for k in range(len(grid.dims))])
+    cell = grid.cell_key([F.col(f"_b{k}.bin") for k in range(len(grid.dims))], grid.pattern())
     return (rows.filter((bound > F.col("s_from")) & (bound <= F.col("s_to")))
             .select("order_id", "v", cell.alias("cell")))
 
@@ -270,8 +282,12 @@ def neighbour_values(donors: DataFrame, queries: DataFrame) -> DataFrame:
     first = queries.take(1)
     width = len(first[0]["v"]) if first else len(NUMERIC)
     grid = _Grid.fit(donors, width)
-    placed = donors.withColumn("cell", grid.cell_key(
-        [grid.bin_of(k) for k in range(len(grid.dims))]))
+    # At most 2^BLOCK_FEATURES distinct values: a bounded collect.
+    patterns = [r[0] for r in queries.select(grid.pattern().alias("p")).distinct().collect()]
+    per_pattern = donors.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in patterns or [0]])))
+    placed = per_pattern.withColumn("cell", grid.cell_key(
+        [F.when(F.shiftright(F.col("_p"), k) % 2 == 1, grid.bin_of(k)).otherwise(F.lit(-2))
+         for k in range(len(grid.dims))], F.col("_p")))
     cells = placed.groupBy("cell").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(DONOR_SLICE)).cast("int").alias("n_d"))
     placed = (placed.join(cells, "cell")
