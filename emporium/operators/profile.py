@@ -122,10 +122,12 @@ def approx_column_cardinality(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def orders_master_profile(mp) -> DataFrame:
-    """Column profile of the order master."""
-    return column_profile(mp.master)
+    """Column profile of the order master (read in three passes, so from its
+    stored rows)."""
+    return column_profile(mp.settled_master)
 
 
 def orders_master_cardinality(mp) -> DataFrame:
-    """Approximate distinct counts of the order master's columns."""
-    return approx_column_cardinality(mp.master)
+    """Approximate distinct counts of the order master's columns (two passes,
+    so from its stored rows)."""
+    return approx_column_cardinality(mp.settled_master)

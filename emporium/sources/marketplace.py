@@ -137,3 +137,14 @@ class Marketplace:
             return self._stored_master
         from emporium.operators.master import build_orders_master
         return build_orders_master(self)
+
+    @cached_property
+    def settled_master(self) -> DataFrame:
+        """The master as stored rows: the stored table if there is one, else the
+        build checkpointed once to the shared checkpoint folder, for jobs that
+        read it in several passes (each pass would otherwise rebuild it)."""
+        if self._stored_master is not None:
+            return self._stored_master
+        from emporium.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(self.master.sparkSession)
+        return self.master.checkpoint(eager=True)
