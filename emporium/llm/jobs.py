@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import mixing, personal_data, secret_ledger, token_files
+from emporium.llm import (decontaminate, importance, line_rules, mixing, order_minhash, personal_data,
+                          secret_ledger, token_files)
 from emporium.llm.common import new_folder
 
 
@@ -60,3 +61,26 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     listed = _listed("spans", "rule", names)
     return found.select("doc_id", *[_count("spans", "rule", n).alias(f"n_{name}") for n, name in enumerate(names)],
                         F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
+
+
+def resembling_good_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that importance resampling draws, with their log weights.
+    Documents labelled good are the target."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    drawn = importance.resample(docs, read(spark, folder, "labels"))
+    return drawn.select("row.doc_id", "weight", F.lit(True).alias("kept"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    return line_rules.judge_documents(read(spark, folder, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies; one document of each class is kept."""
+    return order_minhash.near_copies(read(spark, folder, "documents")).drop("content")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with place and similarity."""
+    return decontaminate.find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -54,29 +54,31 @@ def _valid(kind: str, value: Column) -> Column:
     return F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False)
 
 
+def _placed(span: Column, *more: Column) -> Column:
+    """A span for the graph: its place, its value's hash and the two words before it,
+    in lower case and with all digits alike."""
+    lead = F.regexp_extract(span["before"], r"(\S+\s+\S+)\s+$", 1)
+    return F.struct(*more, span["start"].alias("start"), span["end"].alias("end"), F.sha2(span["value"], 256).alias("value"),
+                    F.regexp_replace(F.lower(lead), "[0-9]", "0").alias("pattern"))
+
+
 def _seeds(place: int, kind: str) -> Column:
     """The valid matches of one kind, whose values lie in the column of its name."""
-    valid = F.filter(spans(F.col("text"), PATTERNS[kind], F.col(kind)), lambda s: _valid(kind, s["value"]))
-    return F.when(F.size(kind) > 0, F.transform(valid, lambda s: F.struct(
-        F.lit(place).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    ).otherwise(F.array().cast(_SPAN))
+    valid = F.filter(spans(F.col("text"), PATTERNS[kind], F.col(kind), before=60), lambda s: _valid(kind, s["value"]))
+    return F.when(F.size(kind) > 0, F.transform(valid, lambda s: _placed(s, F.lit(place).alias("kind"))))
 
 
 def _seeds_and_candidates(docs: DataFrame) -> DataFrame:
-    """Per document its seed spans and, for the graph, each identifier-like value
-    with its place and the two words before it."""
+    """Per document its seeds and all identifier-like words."""
     found = docs.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", text_of().alias("text"))
     for kind, pattern in PATTERNS.items():
         found = found.withColumn(kind, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
     found = found.withColumn("word", F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)))
-    seeds = [_seeds(n, kind) for n, kind in enumerate(KINDS)]
-    words = F.when(F.size("word") > 0, F.filter(
-        spans(F.col("text"), IDENTIFIER, F.col("word"), before=60),
-        lambda s: s["value"].contains("@") | (F.length(_digits(s["value"])) >= 7)))
-    lead = lambda s: F.regexp_replace(F.lower(F.regexp_extract(s["before"], r"(\S+\s+\S+)\s+$", 1)), "[0-9]", "0")
-    return found.select("row_no", "doc_id", F.flatten(F.array(*seeds)).alias("seeds"), F.transform(
-        words, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                  F.sha2(s["value"], 256).alias("value"), lead(s).alias("pattern"))).alias("words"))
+    words = F.filter(spans(F.col("text"), IDENTIFIER, F.col("word"), before=60),
+                     lambda s: s["value"].contains("@") | (F.length(_digits(s["value"])) >= 7))
+    seeds = F.array_compact(F.array(*[_seeds(n, kind) for n, kind in enumerate(KINDS)]))
+    return found.select("row_no", "doc_id", F.flatten(seeds).alias("seeds"),
+                        F.when(F.size("word") > 0, F.transform(words, lambda s: _placed(s))).alias("words"))
 
 
 def learned_spans(found: DataFrame, *, rounds: int = 3, min_score: float = 0.8, min_values: int = 5) -> DataFrame:
@@ -84,9 +86,11 @@ def learned_spans(found: DataFrame, *, rounds: int = 3, min_score: float = 0.8,
 
     A pattern is trusted for a kind if at least ``min_values`` distinct values
     follow it and their mean confidence reaches ``min_score``."""
-    words = found.select("row_no", "seeds", F.explode("words").alias("w")).select(
-        "row_no", "w.*", F.filter("seeds", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start"))).alias("own"))
-    words = staged(words.filter("pattern != ''").withColumn("seed", F.col("own")[0]["kind"]).drop("own"), "identifiers")
+    seeds = found.select("row_no", F.explode("seeds").alias("w")).select("row_no", "w.*")
+    other = (found.select("row_no", "seeds", F.explode("words").alias("w"))
+             .filter(~F.exists("seeds", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start"))))
+             .select("row_no", F.lit(None).cast("int").alias("kind"), "w.*"))
+    words = staged(seeds.union(other).filter("pattern != ''").withColumnRenamed("kind", "seed"), "identifiers")
     edges = words.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
     sure = edges.filter("seed is not null").groupBy("value", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("sure"))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n")).filter(F.col("n") >= min_values)
@@ -110,6 +114,7 @@ def find_personal_data(docs: DataFrame, **settings) -> DataFrame:
     row, repeated or not."""
     found = staged(_seeds_and_candidates(docs), "personal-data")
     learned = learned_spans(found, **settings)
-    return found.join(learned, "row_no", "left").select(
+    seeds = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.withColumn("seeds", seeds).join(learned, "row_no", "left").select(
         "doc_id", F.array_sort("seeds").alias("seeds"),
         F.array_sort(F.concat("seeds", F.coalesce("learned", F.array().cast(_SPAN)))).alias("spans"))
