@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (decontaminate, importance, line_rules, mixing, order_minhash, personal_data,
+from emporium.llm import (decontaminate, importance, line_rules, mixing, order_minhash, personal_data, repeats,
                           secret_ledger, token_files)
 from emporium.llm.common import new_folder
 
@@ -84,3 +84,10 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, with place and similarity."""
     return decontaminate.find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document also stands elsewhere in runs of 200 bytes, and a
+    hash of the rest."""
+    rest = repeats.without_repeats(read(spark, folder, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -7,7 +7,8 @@ passes distinct new ones to the tokenizer, and workers remember them."""
 
 from __future__ import annotations
 
-from itertools import chain
+from array import array
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ class WordTokenizer:
         new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, parts
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(new, found))
+        for some in batched(new, 10_000):  # encodings are much larger than their ids
+            found = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+            self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(some, found))
         return [self.known[p] for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +43,7 @@ class WordTokenizer:
         # that may hold one stays in one piece.
         whole = pc.match_substring(texts, "<|")
         spaced = pc.replace_substring_regex(
-            pc.replace_substring(pc.ascii_lower(texts), "\n", " "), r"([a-z0-9])([.,!#$%&*])", r"\1 \2")
+            pc.replace_substring(pc.ascii_lower(texts), "\n", " "), r"([\pL\pN])([.,!#$%&*])", r"\1 \2")
         parts = pc.split_pattern(pc.if_else(whole, "", spaced), " ")
         if pc.any(whole).as_py():
             own = pc.if_else(whole, texts, None).to_pylist()
