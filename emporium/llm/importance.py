@@ -140,20 +140,22 @@ def kth_highest(values: DataFrame, k: int, bins: int = 4096) -> float:
         low, high = row.low, row.high
 
 
-def resample(docs: DataFrame, labels: DataFrame, *, leniency: float = 12.0, seed: int = 29) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, *, leniency: float = 12.0, seed: int = 29,
+             max_labels: int = 200_000) -> DataFrame:
     """The documents drawn: each row of ``docs`` as the struct ``row``, and ``weight``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and
-    ``toxic``, and good documents are those of quality 1 that are not toxic.  The
-    draw has as many documents as the weights expect to be good, a document of weight
+    ``toxic``, and good documents are those of quality 1 that are not toxic, of
+    which at most ``max_labels``, chosen by hash, make the target.  The draw has as many documents as the weights expect to be good, a document of weight
     ``exp(-leniency)`` being as likely good as not.  Noise only decides between
     documents of nearly equal weight, so clearly good ones stay and clearly bad ones
     go.  A null text is empty and has weight 1.  Rows alike in id and text stay or go
     together.  Without labels all documents weigh the same, and nearly all stay."""
     good = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0")
-            .select(F.col("doc_id").cast("long").alias("good_id")).distinct())
+            .select(F.col("doc_id").cast("long").alias("good_id")).distinct()
+            .orderBy(F.xxhash64("good_id"), "good_id").limit(max_labels))
     texts = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
-    marked = texts.select("id", "text").join(good, F.col("id") == F.col("good_id"), "left").select(
+    marked = texts.select("id", "text").join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").select(
         "text", F.col("good_id").isNotNull().alias("good"))
     ratios = log_ratios(count_features(marked))
     noisy = texts.select("row", gumbel(seed, "id", "text").alias("noise"), "text")

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (decontaminate, importance, line_rules, mixing, order_minhash, personal_data, repeats,
-                          secret_ledger, token_files)
+from emporium.llm import (decontaminate, importance, line_rules, mixing, near_lines, order_minhash,
+                          personal_data, repeats, secret_ledger, token_files)
 from emporium.llm.common import new_folder
 
 
@@ -91,3 +91,9 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     hash of the rest."""
     rest = repeats.without_repeats(read(spark, folder, "documents"))
     return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that equal or closely resemble an earlier line."""
+    found = near_lines.repeated_lines(read(spark, folder, "documents"))
+    return found.withColumn("n_equal", F.size("equal").cast("long")).withColumn("n_similar", F.size("similar").cast("long"))
