@@ -40,7 +40,7 @@ def ratio_rounded(num, den, digits: int = 2) -> Column:
     d = _col(den).cast(_WIDE)
     scale = 10 ** digits
     q = _floor_div(F.abs(n) * F.lit(2 * scale) + d, d * F.lit(2))
-    return F.when(d > 0, F.signum(n) * q / F.lit(float(scale)))
+    return F.when(d > 0, F.signum(n) * q / F.lit(float(scale)) + F.lit(0.0))
 
 
 def r2_ratio(num, den) -> Column:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 
 def fit_kmeans(features: DataFrame, k: int, seed: int = 42) -> KMeansModel:
-    return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    return KMeans(k=k, seed=seed, maxIter=300, featuresCol="features", predictionCol="cluster").fit(features)
 
 
-def inertia(model: KMeansModel) -> float:
-    """Sum of squared distances of the training rows to their nearest centre."""
-    return float(model.summary.trainingCost)
+def inertia(model: KMeansModel, assigned: DataFrame) -> float:
+    """Sum of squared distances of the assigned rows to the final centres."""
+    centres = F.array(*[F.array(*map(F.lit, c.tolist())) for c in model.clusterCenters()])
+    gaps = F.zip_with(vector_to_array("features"), F.get(centres, F.col("cluster")), lambda a, b: (a - b) * (a - b))
+    return float(assigned.agg(F.sum(F.aggregate(gaps, F.lit(0.0), lambda s, x: s + x))).first()[0])
 
 
 def silhouette_sample(assigned: DataFrame, sample_size: int = 10_000, seed: int = 42) -> DataFrame:

@@ -52,7 +52,7 @@ def threshold_curve(scored: DataFrame, label: str = LABEL, probability: str = "p
         count_where(F.col(label) == 1).alias("pos"), count_where(F.col(label) == 0).alias("neg"))
     n = slices or int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = per_value.repartitionByRange(n, F.desc("t")).withColumn(
-        "slice", F.spark_partition_id())
+        "slice", F.spark_partition_id()).checkpoint()  # both uses below must see the same slices
     totals = ranged.groupBy("slice").agg(F.sum("pos").alias("sp"), F.sum("neg").alias("sn"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("slice", F.coalesce(F.sum("sp").over(before), F.lit(0)).alias("op"),

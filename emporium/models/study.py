@@ -236,7 +236,7 @@ class LowReviewStudy:
             model = km.fit_kmeans(self.encoded_train, k, self.seed)
             assigned = model.transform(self.encoded_train)
             sil = km.euclidean_silhouette(km.silhouette_sample(assigned, sample_size, self.seed))
-            rows.append((int(k), km.inertia(model), sil))
+            rows.append((int(k), km.inertia(model, assigned), sil))
         return self.master.sparkSession.createDataFrame(
             rows, "k int, inertia double, silhouette double")
 
@@ -249,8 +249,13 @@ class LowReviewStudy:
             "cluster", F.col("cluster").cast("int"))
 
     def cluster_sizes(self) -> DataFrame:
-        return (self.clustered().groupBy(F.col("split").alias("subset"), "cluster")
-                .agg(F.count(F.lit(1)).alias("orders")))
+        """Orders per subset and cluster, 0 where a cluster has none."""
+        pairs = self.master.sparkSession.createDataFrame(
+            [(s, c) for s in ("train", "test") for c in range(self.clusters)], "subset string, cluster int")
+        found = (self.clustered().groupBy(F.col("split").alias("subset"), "cluster")
+                 .agg(F.count(F.lit(1)).alias("n")))
+        return pairs.join(found, ["subset", "cluster"], "left").select(
+            "subset", "cluster", F.coalesce("n", F.lit(0)).cast("long").alias("orders"))
 
     def cluster_feature_forest(self) -> DataFrame:
         with_cluster = self.clustered().withColumn("_c", F.col("cluster").cast("double"))

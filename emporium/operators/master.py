@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from emporium.functions.exact import days2, seconds_between
 
@@ -102,8 +103,14 @@ def write_master(master: DataFrame, path: str) -> None:
 
 
 def read_master(spark, path: str) -> DataFrame:
-    """Read a stored master back in the column order of the build."""
-    return spark.read.parquet(path).select(*MASTER_COLUMNS)
+    """Read a stored master back with the columns and types of the build.
+
+    Purchase year and month are folder names, which Spark would take for numbers
+    and strip of leading zeros; they are declared as the strings they were."""
+    stored = spark.read.parquet(path).schema
+    declared = StructType([StructField(f.name, StringType()) if f.name in ("purchase_year", "purchase_month") else f
+                           for f in stored])
+    return spark.read.schema(declared).parquet(path).select(*MASTER_COLUMNS)
 
 
 def _orders_master_sql() -> str:

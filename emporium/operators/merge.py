@@ -29,7 +29,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from emporium.operators.clean import (clean_order_items, clean_order_payments,
                                       clean_order_reviews, clean_product_categories,
                                       unique_order_lines)
-from emporium.operators.master import MASTER_COLUMNS, assemble_master
+from emporium.operators.master import assemble_master, read_master
 from emporium.session import ensure_checkpoint_dir
 from emporium.sources.raw import read_raw
 from emporium.sources.schemas import ORDER_TABLES, RAW_SCHEMAS
@@ -93,7 +93,7 @@ class MasterStore:
         rebuilt = rebuilt.checkpoint(eager=True)
         if _exists(self.spark, self.master_path):
             months = rebuilt.select(*PARTITIONS).distinct()
-            old = self.spark.read.parquet(self.master_path).select(*MASTER_COLUMNS)
+            old = read_master(self.spark, self.master_path)
             kept = (old.join(F.broadcast(months), PARTITIONS, "left_semi")
                     .join(touched, "order_id", "left_anti"))
             new_parts = kept.unionByName(rebuilt)
@@ -101,12 +101,12 @@ class MasterStore:
             new_parts = rebuilt
         staging = os.path.join(ensure_checkpoint_dir(self.spark), f"merge-{uuid.uuid4().hex}")
         new_parts.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
-        staged = self.spark.read.parquet(staging).select(*MASTER_COLUMNS)
+        staged = read_master(self.spark, staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITIONS).parquet(self.master_path))
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.master_path).select(*MASTER_COLUMNS)
+        return read_master(self.spark, self.master_path)
 
 
 def _with_batch(schema: StructType) -> StructType:

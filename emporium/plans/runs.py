@@ -9,7 +9,6 @@ small and written as single headed CSV files per dataset.
 from __future__ import annotations
 
 import os
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +67,14 @@ ANALYSES = {
 }
 
 
-def new_run_folder(spark: SparkSession, name: str) -> str:
-    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+# Analyses that list rows, however many there are: written by many tasks.
+ROW_LISTS = {"dq_delivered_without_date", "dq_orders_without_payment", "dq_zero_payments"}
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """The default output folder of a job: the same on every run, so that a rerun
+    replaces what the last one wrote."""
+    return os.path.join(ensure_checkpoint_dir(spark), name)
 
 
 def _written(rows: list[tuple[str, str]], spark: SparkSession) -> DataFrame:
@@ -82,14 +87,17 @@ def _written(rows: list[tuple[str, str]], spark: SparkSession) -> DataFrame:
 
 
 def raw_load(spark: SparkSession, folder: str, database: str = "marketplace_raw") -> DataFrame:
-    """Load the nine raw extracts with their declared schemas into managed
+    """Load the nine raw extracts with their declared schemas into
     tables of ``database``, replacing earlier content, and report the rows
     stored per table.  A missing or mistyped column rejects the load before
-    any table is written."""
+    any table is written.  Tables name their folder, so a new session whose catalog
+    does not know them yet takes over and replaces what lies there."""
     frames = {name: read_raw(spark, folder, name, check=True) for name in RAW_TABLES}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    home = spark.catalog.getDatabase(database).locationUri
     for name, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        (df.write.mode("overwrite").format("parquet").option("path", f"{home}/{name}")
+         .saveAsTable(f"{database}.{name}"))
     return quality.table_row_counts({name: spark.table(f"{database}.{name}")
                                      for name in RAW_TABLES})
 
@@ -103,10 +111,23 @@ def stored_marketplace(spark: SparkSession, folder: str, out: str) -> Marketplac
     return mp.with_master(read_master(spark, path))
 
 
+def orders_master(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the master, store it under ``out`` partitioned by purchase year and
+    month in place of the last one, publish the four clean summaries as views of
+    their names, and return the stored master."""
+    mp = stored_marketplace(spark, folder, out or run_folder(spark, "marketplace"))
+    for name, view in (("clean_order_reviews", mp.review_summary),
+                       ("clean_order_payments", mp.payment_summary),
+                       ("clean_product_categories", mp.product_categories),
+                       ("clean_order_items", mp.item_summary)):
+        view.createOrReplaceTempView(name)
+    return mp.master
+
+
 def dashboard_export(spark: SparkSession, folder: str, out: str | None = None,
                      mp: Marketplace | None = None) -> DataFrame:
     """Write the ten dashboard datasets as headed CSV folders under ``out``."""
-    out = out or new_run_folder(spark, "dashboard")
+    out = out or run_folder(spark, "dashboard")
     mp = mp or stored_marketplace(spark, folder, out)
     written = []
     for name, op in DASHBOARD_DATASETS.items():
@@ -119,7 +140,7 @@ def dashboard_export(spark: SparkSession, folder: str, out: str | None = None,
 def model_report_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the model comparison and the forest's feature importances as CSV."""
     from emporium.models.study import LowReviewStudy
-    out = out or new_run_folder(spark, "model-reports")
+    out = out or run_folder(spark, "model-reports")
     study = LowReviewStudy(Marketplace.open(spark, folder).master)
     reports = {"final_model_results": study.model_comparison(),
                "random_forest_feature_importance": study.forest_importances()}
@@ -135,7 +156,7 @@ def low_review_model_study(spark: SparkSession, folder: str, out: str | None = N
     """Whole model study: data profile of the model set, split, all models,
     tuned thresholds, cluster sweep, and the comparison and importance reports."""
     from emporium.models.study import LowReviewStudy, f1_gap_top_two
-    out = out or new_run_folder(spark, "model-study")
+    out = out or run_folder(spark, "model-study")
     study = LowReviewStudy(Marketplace.open(spark, folder).master)
     comparison = study.model_comparison()
     tables = {
@@ -159,7 +180,7 @@ def low_review_model_study(spark: SparkSession, folder: str, out: str | None = N
 def full_analysis_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load, clean, build and store the master, run every analysis and write
     the analysis results and the dashboard exports under ``out``."""
-    out = out or new_run_folder(spark, "analysis-run")
+    out = out or run_folder(spark, "analysis-run")
     raw_load(spark, folder, database="marketplace_raw").collect()
     mp = stored_marketplace(spark, folder, out)
     written = []
@@ -173,7 +194,7 @@ def full_analysis_run(spark: SparkSession, folder: str, out: str | None = None)
     mp.master.createOrReplaceTempView("analysis_orders_master")
     for name, op in ANALYSES.items():
         path = os.path.join(out, "analyses", name)
-        write_csv(op(mp), path, single_file=True)
+        write_csv(op(mp), path, single_file=name not in ROW_LISTS)
         written.append((name, path))
     exports = dashboard_export(spark, folder, out, mp)
     return _written(written, spark).unionByName(exports)

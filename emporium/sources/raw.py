@@ -70,9 +70,10 @@ def read_raw(spark: SparkSession, folder: str, name: str, check: bool = True) ->
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV extract with a header row and its declared schema.
 
-    Malformed rows fail the read rather than turning into nulls."""
+    Malformed rows and a header in another order fail the read rather than turning
+    into nulls or swapped columns."""
     return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True).option("multiLine", True)
+            .option("header", True).option("enforceSchema", False).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
             .option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
