@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from emporium.llm.common import WORD, staged, text_of
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used, within
+    other functions' bodies too."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _bits(value: Column, low: Column, band: int) -> Column:
     """How many of the bits from ``low`` to below the band's last one are set."""
     return sum((F.when(low <= r, value.bitwiseAND(1 << r) / (1 << r)).otherwise(0) for r in range(2 * band)), F.lit(0))
@@ -26,9 +32,9 @@ def edit_distance(a: Column, b: Column, band: int) -> Column:
     For each character of ``b``, bits tell which cells of the band grow or shrink
     against the cell above them; the score follows the band's lower edge."""
     full = (1 << (2 * band + 1)) - 1
-    letters = [F.regexp_extract_all(x, F.lit("(?s)."), F.lit(0)) for x in (a, b)]
-    matches = F.transform(letters[1], lambda c, j: sum((
-        F.when(F.get(letters[0], j + (r - band)) == c, 1 << r).otherwise(0) for r in range(2 * band + 1)), F.lit(0)))
+    first, second = (F.regexp_extract_all(x, F.lit("(?s)."), F.lit(0)) for x in (a, b))
+    matches = _bound(first, lambda letters: F.transform(second, lambda c, j: sum((
+        F.when(F.get(letters, j + (r - band)) == c, 1 << r).otherwise(0) for r in range(2 * band + 1)), F.lit(0))))
 
     def column(s: Column, m: Column) -> Column:
         up, down = s["up"], s["down"]
@@ -36,7 +42,7 @@ def edit_distance(a: Column, b: Column, band: int) -> Column:
         return F.struct(up.alias("up"), down.alias("down"), s["score"].alias("score"), flat.alias("flat"))
 
     def step(s: Column, m: Column) -> Column:
-        return F.transform(F.array(column(s, m)), _next)[0]
+        return _bound(column(s, m), _next)
 
     def _next(s: Column) -> Column:
         right = s["down"].bitwiseOR(F.lit(full).bitwiseXOR(s["flat"].bitwiseOR(s["up"])))
