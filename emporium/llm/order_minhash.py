@@ -8,9 +8,10 @@ candidates; an alignment within a band decides: runs that both texts hold in the
 same order, as a share of all runs of the two.
 
 Exact copies are joined first and count as one text.  In a group of candidates
-every text is compared with the most connected one, and only texts that this leaves
-in other classes are compared among themselves, so large groups need no more
-comparisons than they have members.
+every text is compared with the most connected one, its leader, which also tells the
+runs that only one of the two holds.  For texts that this leaves in other classes,
+those few runs are enough to find which other members they resemble; no text is read
+again but for the pairs found.
 """
 
 from __future__ import annotations
@@ -78,24 +79,28 @@ def _sketched(texts: DataFrame, k: int, count: int, depth: int) -> DataFrame:
             runs, cuts = runs_of_words(batch.column("text"), k)
             found = [sketches(runs[a:b], count, depth).view(np.int64) if a < b else None for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("content"), pa.array(np.diff(cuts)), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "content", "runs", "sketches"])
+                [batch.column("doc_id"), batch.column("content"), pa.array(found, pa.list_(pa.int64()))],
+                ["doc_id", "content", "sketches"])
 
-    return texts.mapInArrow(sketch, "doc_id long, content binary, runs long, sketches array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, content binary, sketches array<long>")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, k: int, least: float) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with their ``likeness``."""
+    """``pairs`` (``a``, ``b``) with the number of ``runs`` of ``a``, their ``likeness``
+    and the runs that only one of them holds (``apart``)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 1 << 20):
             (one, cut), (two, end) = (runs_of_words(batch.column(c), k) for c in ("text", "other"))
-            like = [similarity(one[cut[i]:cut[i + 1]], two[end[i]:end[i + 1]], least) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(like, pa.float64())],
-                                             ["a", "b", "likeness"])
+            both = [(one[cut[i]:cut[i + 1]], two[end[i]:end[i + 1]]) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("a"), batch.column("b"), pa.array(np.diff(cut)),
+                pa.array([similarity(x, y, least) for x, y in both], pa.float64()),
+                pa.array([np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in both], pa.list_(pa.int64()))],
+                ["a", "b", "runs", "likeness", "apart"])
 
     other = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
     return (pairs.join(other, "b").join(texts.select(F.col("node").alias("a"), "text"), "a")
-            .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, likeness double"))
+            .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, runs long, likeness double, apart array<long>"))
 
 
 def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int = 40, depth: int = 6) -> DataFrame:
@@ -112,18 +117,16 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int =
     texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5(text_of())).alias("content"), text_of().alias("text"))
     known = staged(_sketched(texts, k, count, depth), "sketches")
     nodes = staged(known.groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.first("runs").alias("runs"), F.first("sketches").alias("sketches"))
+        F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
         .withColumn("node", F.xxhash64("content")), "texts")
-    entries = nodes.select("node", "runs", F.posexplode("sketches").alias("band", "value"))
-    shared = entries.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
-    members = staged(entries.join(shared, ["band", "value"]), "candidates")
+    entries = nodes.select("node", F.explode("sketches").alias("value"))
+    shared = entries.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
+    members = staged(entries.join(shared, "value"), "candidates")
     centre = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    leaders = members.join(centre, "node").groupBy("band", "value").agg(
-        F.max(F.struct("degree", "node", "runs")).alias("leader")).select("band", "value", "leader.node", "leader.runs").toDF(
-        "band", "value", "b", "b_runs")
-    alike = F.least("runs", "b_runs") >= least * F.greatest("runs", "b_runs")
-    led = members.join(leaders, ["band", "value"])
-    pairs = staged(led.filter(alike & (F.col("node") != F.col("b"))).select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    leaders = members.join(centre, "node").groupBy("value").agg(
+        F.max(F.struct("degree", "node")).alias("leader")).select("value", F.col("leader.node").alias("b"))
+    pairs = staged(members.join(leaders, "value").filter(F.col("node") != F.col("b"))
+                   .select(F.col("node").alias("a"), "b").distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "wanted")
     # One row per text that is to be compared, however many copies it has.
     own = staged(texts.select(F.xxhash64("content").alias("node"), "text").join(
@@ -131,8 +134,9 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int =
     found = staged(_compared(pairs, own, k, least), "likeness")
     first = staged(components(found.filter(F.col("likeness") >= least)), "classes")
 
-    rest = _left_over(led, found, first, least)
-    links = staged(found.unionByName(_compared(rest, own, k, least)).filter(F.col("likeness") >= least), "links-found")
+    rest = staged(_left_over(found, first, least), "pairs")
+    links = staged(found.unionByName(_compared(rest, own, k, least)).filter(F.col("likeness") >= least)
+                   .select("a", "b").distinct(), "links-found")
     classes = components(links)
     degrees = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("links"))
     rooted = staged(nodes.join(classes, "node", "left").join(degrees, F.col("node") == F.col("a"), "left")
@@ -143,22 +147,21 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int =
         "doc_id", "content", F.col("head.first_id").alias("class_id"), F.col("links").cast("long"), kept.alias("kept"))
 
 
-def _left_over(led: DataFrame, found: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Candidate pairs that the comparison with leaders leaves open: texts outside
-    their leader's class, with all texts of other classes in the same group.  The
-    distance 1 - likeness obeys the triangle inequality, so pairs whose distances to
-    the leader differ by more than the limit can't be similar."""
+def _left_over(found: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """Pairs that the comparison with leaders leaves open: texts outside their leader's
+    class, with texts of other classes under the same leader that share enough runs.
+
+    Two texts differ in the runs in which just one of them differs from the leader.
+    At most ``(1 - least) / (1 + least)`` of the runs of both may do so."""
     label = classes.select(F.col("node").alias("n"), "root")
-    placed = (led.join(label, F.col("node") == F.col("n"), "left").withColumn("class", F.coalesce("root", "node")).drop("n", "root")
-              .join(label, F.col("b") == F.col("n"), "left").withColumn("main", F.coalesce("root", "b")).drop("n", "root")
-              .join(found.select(F.col("a").alias("node"), "b", "likeness"), ["node", "b"], "left")
-              .filter("node != b").select("band", "value", "node", "runs", "class", "main", F.coalesce("likeness", F.lit(0.0)).alias("likeness")))
-    placed = staged(placed, "placed")
-    outside = placed.filter("class != main").select(*[F.col(c).alias(f"o_{c}") for c in placed.columns])
-    return (outside.join(placed, (F.col("o_band") == F.col("band")) & (F.col("o_value") == F.col("value"))
-                         & (F.col("o_class") != F.col("class"))
-                         & ((F.col("class") == F.col("main")) | (F.col("o_node") < F.col("node")))
-                         & (F.least("runs", "o_runs") >= least * F.greatest("runs", "o_runs"))
-                         & ((F.col("likeness") == 0) | (F.col("o_likeness") == 0)
-                            | (F.abs(F.col("likeness") - F.col("o_likeness")) <= 1 - least)))
-            .select(F.col("o_node").alias("a"), F.col("node").alias("b")).distinct())
+    placed = staged(
+        found.join(label, F.col("a") == F.col("n"), "left").withColumn("class", F.coalesce("root", "a")).drop("n", "root")
+        .join(label, F.col("b") == F.col("n"), "left").withColumn("main", F.coalesce("root", "b"))
+        .select("a", "b", "runs", "apart", F.size("apart").alias("n_apart"), "class", (F.col("class") != F.col("main")).alias("outside")), "placed")
+    outside = placed.filter("outside").select(*[F.col(c).alias(f"o_{c}") for c in placed.columns])
+    most = (F.col("runs") + F.col("o_runs")) * ((1 - least) / (1 + least)) + 1e-6
+    differ = F.col("n_apart") + F.col("o_n_apart") - 2 * F.size(F.array_intersect("apart", "o_apart"))
+    return (outside.join(placed, (F.col("o_b") == F.col("b")) & (F.col("o_class") != F.col("class"))
+                         & (~F.col("outside") | (F.col("o_a") < F.col("a")))
+                         & (F.abs(F.col("n_apart") - F.col("o_n_apart")) <= most) & (differ <= most))
+            .select(F.col("o_a").alias("a"), F.col("a").alias("b")).distinct())
