@@ -78,7 +78,7 @@ def similar_lines(lines: DataFrame, *, edits: int = 2, least_chars: int = 20) ->
     ``lines`` has ``line``.  Lines under ``least_chars`` characters have no twins but
     equal lines: two edits make another word of a short one."""
     long_ = lines.filter(F.length("line") >= least_chars).withColumn("line_no", F.xxhash64("line"))
-    entries = (long_.groupBy("line_no").agg(F.first(_keys(F.col("line"), edits)).alias("keys"))
+    entries = (long_.select("line_no", _keys(F.col("line"), edits).alias("keys")).groupBy("line_no").agg(F.first("keys").alias("keys"))
                .select("line_no", F.explode("keys").alias("k")).select("line_no", "k.*"))
     index = entries.filter("not probe").select("key", F.col("line_no").alias("b"))
     pairs = staged(entries.filter("probe").join(index, "key").filter(F.col("line_no") != F.col("b"))
