@@ -52,14 +52,13 @@ def _normal(line: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, *, min_words: int = 50, max_repeat_percent: int = 50,
-                    common_share: float = 0.01, common_texts: int = 20,
-                    min_content: float = 0.5) -> DataFrame:
+                    common_texts: int = 20, min_content: float = 0.5) -> DataFrame:
     """``doc_id``, the measures of every whole text, ``base_failed`` and ``kept``.
 
     ``source`` is a document's host.  A line is boilerplate where more than
-    ``common_texts`` distinct texts of the host hold it, and more than
-    ``common_share`` of the host's texts.  A document whose other lines make up less
-    than ``min_content`` of its characters is depleted.  Copies of a text count as
+    ``common_texts`` distinct texts of the host hold it, however many texts the host
+    has: a growing host never turns boilerplate into content.  A document whose other
+    lines make up less than ``min_content`` of its characters is depleted.  Copies of a text count as
     one text, so a document is not rejected for having copies.  A null text has no
     words and fails; a null host is a host of its own; each row gives one row."""
     measured = text_measures(docs.select("doc_id", F.col("source").cast("string").alias("host"), text_of().alias("text")))
@@ -68,12 +67,10 @@ def judge_documents(docs: DataFrame, *, min_words: int = 50, max_repeat_percent:
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.transform("lines", lambda s: F.struct(F.xxhash64(_normal(s)).alias("line"), F.length(s).alias("chars"))
                     ).alias("lines")), "line-rules")
-    sizes = stored.groupBy("host").agg(F.count_distinct("text_no").alias("texts")).withColumnRenamed("host", "h")
     lines = stored.select("row_no", "host", "text_no", F.explode("lines").alias("x")).select("*", "x.*").drop("x")
     common = (lines.groupBy("host", "line").agg(F.count_distinct("text_no").alias("n"))
               .filter(F.col("n") > common_texts)
-              .join(sizes, F.col("host").eqNullSafe(F.col("h"))).filter(F.col("n") > common_share * F.col("texts"))
-              .select("h", F.col("line").alias("common_line")))
+              .select(F.col("host").alias("h"), F.col("line").alias("common_line")))
     lost = (lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("common_line")))
             .groupBy("row_no").agg(F.sum("chars").alias("lost")))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])

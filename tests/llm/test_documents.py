@@ -130,6 +130,15 @@ def test_pages_of_boilerplate_are_rejected(spark):
     assert not any(got[i] for i in range(60)) and all(got[i] for i in range(60, 190))
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    rng = random.Random(4)
+    menu = "\n".join("menu %s line" % prose(rng, 20) for _ in range(5))
+    pages = [f"{menu}\n{prose(rng, 5)}" for _ in range(25)]
+    for others in (0, 3000):
+        got = {r.doc_id: r.kept for r in judge_documents(table(spark, pages + [prose(rng, 60) for _ in range(others)])).collect()}
+        assert not any(got[i] for i in range(25)) and all(got[i] for i in range(25, 25 + others))
+
+
 def test_empty_tables(spark):
     docs, labels = table(spark, ["x"]).limit(0), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
