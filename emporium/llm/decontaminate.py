@@ -5,7 +5,8 @@ of its words.  The items' fingerprints are indexed by sixteen blocks of four bit
 two fingerprints that differ in at most fifteen bits agree in a block, so the index
 finds every item within that radius.  For these the exact similarity of runs of
 five words, weighted by how often each occurs, decides.  A window with too few runs
-from any item can't reach the limit and needs no fingerprint.
+from any item can't reach the limit and needs no fingerprint.  Items longer than the
+document are compared with all of it.
 """
 
 from __future__ import annotations
@@ -84,19 +85,25 @@ class ItemIndex:
             enough = np.flatnonzero(before[width:] - before[:-width] >= 2 * self.least / (1 + self.least) * width - 1e-9)
             starts.append(enough)
             sizes.append(np.full(len(enough), size))
+        longer = self.sizes[self.sizes > len(words)]
+        if len(longer) and len(words) not in self.sizes:  # else listed, as a longer item needs more runs
+            both = len(runs) + longer.min() - self.k + 1
+            if before[-1] >= self.least / (1 + self.least) * both - 1e-9:
+                starts.append(np.array([0]))
+                sizes.append(np.array([len(words)]))
         if not starts or not sum(map(len, starts)):
             return
         starts, sizes, best = np.concatenate(starts), np.concatenate(sizes), {}
         for low in range(0, len(starts), 1024):
             own, own_sizes = starts[low:low + 1024], sizes[low:low + 1024]
             for window, item in zip(*self.near(fingerprints(words, own, own_sizes))):
-                if own_sizes[window] == self.sizes[item]:
+                if own_sizes[window] == min(self.sizes[item], len(words)):
                     start, size = int(own[window]), int(own_sizes[window])
                     alike = weighted_similarity(runs[start:start + size - self.k + 1], self.runs[item])
                     best[item] = max(best.get(item, (0.0, 0)), (alike, -start))
         for item, (alike, start) in sorted(best.items()):
             if alike >= self.least:
-                yield self.ids[item], alike, -start, int(self.sizes[item])
+                yield self.ids[item], alike, -start, int(min(self.sizes[item], len(words)))
 
 
 def item_indexes(items: list[Row], k: int, least: float) -> list[ItemIndex]:

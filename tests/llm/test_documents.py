@@ -76,6 +76,19 @@ def test_items_are_found_where_they_lie(spark):
     assert find_items(table(spark, texts), benchmark, block_bytes=200).count() == len(got)
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(spark):
+    rng = random.Random(6)
+    items = [prose(rng, n) for n in (59, 30, 58, 12, 400)]
+    parts = [items[0].split()[:-1], items[1].split()[2:], items[4].split()[20:-20], items[0].split()[:40], items[3].split()[1:]]
+    texts = [" ".join(p) for p in parts]
+    want = {(d, i): (likeness(runs(t), runs(x)), 0, len(t.split())) for d, t in enumerate(texts) for i, x in enumerate(items)
+            if likeness(runs(t), runs(x)) >= 0.8}
+    assert set(want) == {(0, 0), (1, 1), (2, 4), (4, 3)}
+    for some in (items, items[:2] + items[3:]):  # with and without an item as long as a document
+        benchmark = spark.createDataFrame([(items.index(x), x) for x in some], "item_id long, text string")
+        assert {(r.doc_id, r.item_id): (r.similarity, r.start, r.n_words) for r in find_items(table(spark, texts), benchmark).collect()} == want
+
+
 def test_kth_highest(spark):
     rng = random.Random(1)
     values = [rng.choice([1.5, rng.gauss(0, 1e6), rng.random()]) for _ in range(500)]
