@@ -5,7 +5,8 @@ with the smallest hashes in the order in which the text has them, so it is likel
 to agree between texts that differ by few edits, and unlikely between texts that
 only share phrases or hold them in another order.  Texts with an equal sketch are
 candidates; an alignment within a band decides: runs that both texts hold in the
-same order, as a share of all runs of the two.
+same order, as a share of all runs of the two.  In short texts one run more or less
+changes most sketches, so these get further ones that similar texts always share.
 
 Exact copies are joined first and count as one text.  In a group of candidates
 every text is compared with the most connected one, its leader, which also tells the
@@ -18,6 +19,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +56,38 @@ def sketches(runs: np.ndarray, count: int, depth: int) -> np.ndarray:
     return out
 
 
+@cache
+def _choices(count: int, depth: int) -> np.ndarray:
+    return np.array(list(combinations(range(count), depth)))
+
+
+def sure_sketches(runs: np.ndarray, least: float, depth: int = 4) -> np.ndarray:
+    """Sketches of one text, of which any text with a similarity of ``least`` has one, too.
+
+    Of the runs shared in order, the ``depth`` with the smallest hashes are among the
+    first of either text, as few other runs can come before them.  Every choice of
+    ``depth`` of these first runs is a sketch.  Where texts share fewer runs, so many
+    are chosen as the shorter of the two must share."""
+    must = lambda size: max(1, ceil(least * size - 1e-9))
+    shared, order, found = must(len(runs)), np.argsort(runs), []
+    for size in range(min(depth, must(shared)), min(depth, shared) + 1):
+        first = runs[np.sort(order[:len(runs) - shared + size])]
+        chosen = first[_choices(len(first), size)]
+        total = np.full(len(chosen), size, np.uint64)
+        for place in range(size):
+            total = mix(total + chosen[:, place])
+        found.append(total)
+    return np.concatenate(found)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shared runs in equal order over all runs of two texts; 0 where the texts
     can't reach ``least``.  Such texts differ by so few runs that places beyond a
     band never align."""
-    if min(len(a), len(b)) < least * max(len(a), len(b)) or not len(a):
+    if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9 or not len(a):
         return 0.0
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (len(a) + len(b)) * (1 - least) / (1 + least)
+    band = (len(a) + len(b)) * (1 - least) / (1 + least) + 1e-9
     order = np.argsort(at_a)
     at_a, at_b = at_a[order], at_b[order]
     at_b = at_b[np.abs(at_a - at_b) <= band]
@@ -73,11 +101,15 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
-def _sketched(texts: DataFrame, k: int, count: int, depth: int) -> DataFrame:
+def _sketched(texts: DataFrame, k: int, count: int, depth: int, least: float, short: int) -> DataFrame:
+    def all_sketches(runs: np.ndarray) -> np.ndarray:
+        found = sketches(runs, count, depth)
+        return np.concatenate([found, sure_sketches(runs, least)]) if len(runs) <= short else found
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 1 << 20):
             runs, cuts = runs_of_words(batch.column("text"), k)
-            found = [sketches(runs[a:b], count, depth).view(np.int64) if a < b else None for a, b in zip(cuts, cuts[1:])]
+            found = [all_sketches(runs[a:b]).view(np.int64) if a < b else None for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("content"), pa.array(found, pa.list_(pa.int64()))],
                 ["doc_id", "content", "sketches"])
@@ -103,7 +135,8 @@ def _compared(pairs: DataFrame, texts: DataFrame, k: int, least: float) -> DataF
             .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, runs long, likeness double, apart array<long>"))
 
 
-def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int = 40, depth: int = 6) -> DataFrame:
+def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int = 40, depth: int = 6,
+                short: int = 24) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``content`` (hash of the text), ``class_id``
     (the smallest ``doc_id`` of its class), ``links`` (other distinct texts found
     similar) and ``kept``, true for one text of the class.
@@ -113,9 +146,11 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int =
     lower case, without punctuation.  A text of fewer than ``k`` words has one run.
     Null texts are empty, and texts without a word only equal exact copies.  Rows with
     a null ``doc_id`` take part, and the class of such rows alone has a null id.
-    With 40 sketches of 6 runs, a pair at 0.8 is missed in about 5 of a million."""
+    With 40 sketches of 6 runs, a pair at 0.8 is missed in about 5 of a million if long,
+    and in up to 5 of 100,000 if one text has just over ``short`` runs.  Two texts of at
+    most ``short`` runs are never missed."""
     texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5(text_of())).alias("content"), text_of().alias("text"))
-    known = staged(_sketched(texts, k, count, depth), "sketches")
+    known = staged(_sketched(texts, k, count, depth, least, short), "sketches")
     nodes = staged(known.groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
         .withColumn("node", F.xxhash64("content")), "texts")

@@ -57,6 +57,18 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(r.doc_id for r in got if r.kept) == sorted(set(root))
 
 
+def test_short_near_copies_may_differ_in_length(spark):
+    rng, texts, want = random.Random(12), [], {}
+    for n in [*range(5, 29)] * 4:
+        for cut in (slice(-1), slice(1, None), slice(1, -1)):
+            words = rng.sample(WORDS, n)
+            pair = [" ".join(words), " ".join(words[cut])]
+            want[len(texts) + 1] = len(texts) + (likeness(*map(runs, pair)) < 0.8)
+            texts += pair
+    got = {r.doc_id: r.class_id for r in near_copies(table(spark, texts)).collect()}
+    assert {i: got[i] for i in want} == want
+
+
 def test_components_join_long_chains(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 105), (105, 103), (7, 7), (200, 200)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
