@@ -26,8 +26,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word with at least one digit or @, whole.
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# A word of digits and punctuation, whole.
+_NUMBER = r"[^\s0-9@\p{L}]*+[0-9][^\s@\p{L}]*+(?!\S)"
+# Such words in a row, parted by blanks or dashes but not by the end of a clause, or else
+# a whole word with at least one digit or @.
+IDENTIFIER = rf"(?<!\S)(?:{_NUMBER}(?:(?<![,;:.!?])\x20++(?:[-/\u2013]\x20++)?{_NUMBER})*+|[^\s0-9@]*+[0-9@]\S*+)"
 _SPAN = "array<struct<kind:int,start:int,end:int>>"
 
 
@@ -69,7 +72,7 @@ def _seeds(place: int, kind: str) -> Column:
 
 
 def _seeds_and_candidates(docs: DataFrame) -> DataFrame:
-    """Per document its seeds and all identifier-like words."""
+    """Per document its seeds and all identifier-like words and rows of numbers."""
     found = docs.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", text_of().alias("text"))
     for kind, pattern in PATTERNS.items():
         found = found.withColumn(kind, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))

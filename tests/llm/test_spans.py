@@ -57,6 +57,17 @@ def test_contexts_find_unseen_forms(spark):
     assert not got[101].spans
 
 
+def test_contexts_find_numbers_written_in_groups(spark):
+    rows = [(i, f"word{i} my phone +155501{i:02d}99{i:02d} or at desk7 phone +155502{i:02d}99{i:02d} end") for i in range(20)]
+    unseen = ["079 123 45 67", "(555) 123-4567", "555 - 123 - 4567", "5550100123"]
+    rows += [(100 + i, f"so on 3 May my phone {x} end") for i, x in enumerate(unseen)]
+    rows += [(200 + i, f"the 12 at desk4 phone {x} end") for i, x in enumerate(unseen)]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[20:]:
+        start = text.index(unseen[i % 100])
+        assert [tuple(s) for s in got[i].spans] == [(KINDS.index("phone"), start, start + len(unseen[i % 100]))], text
+
+
 def test_secrets_equal_plain_matching_and_are_scanned_once(spark, tmp_path):
     texts = random_texts()
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts + texts)], "doc_id long, text string, blob string")
