@@ -141,13 +141,16 @@ def kth_highest(values: DataFrame, k: int, bins: int = 4096) -> float:
 
 
 def resample(docs: DataFrame, labels: DataFrame, *, leniency: float = 12.0, seed: int = 29,
-             max_labels: int = 200_000) -> DataFrame:
+             max_labels: int = 200_000, unlike: float = 0.01) -> DataFrame:
     """The documents drawn: each row of ``docs`` as the struct ``row``, and ``weight``.
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and
     ``toxic``, and good documents are those of quality 1 that are not toxic, of
-    which at most ``max_labels``, chosen by hash, make the target.  The draw has as many documents as the weights expect to be good, a document of weight
-    ``exp(-leniency)`` being as likely good as not.  Noise only decides between
+    which at most ``max_labels``, chosen by hash, make the target.  Weights grow with the
+    table, so they are set against those of the target's own documents: with the median
+    at 0, the share ``unlike`` of these lies below ``-leniency``.  The draw has as many
+    documents as these weights expect to be good, one at ``-leniency`` being as likely
+    good as not.  Noise only decides between
     documents of nearly equal weight, so clearly good ones stay and clearly bad ones
     go.  A null text is empty and has weight 1.  Rows alike in id and text stay or go
     together.  Without labels all documents weigh the same, and nearly all stay."""
@@ -158,9 +161,14 @@ def resample(docs: DataFrame, labels: DataFrame, *, leniency: float = 12.0, seed
     marked = texts.select("id", "text").join(F.broadcast(good), F.col("id") == F.col("good_id"), "left").select(
         "text", F.col("good_id").isNotNull().alias("good"))
     ratios = log_ratios(count_features(marked))
-    noisy = texts.select("row", gumbel(seed, "id", "text").alias("noise"), "text")
-    weighed = staged(weigh(noisy, ratios), "weights").withColumn("score", F.col("weight") + F.col("noise"))
-    size = weighed.agg(F.sum(1 / (1 + F.exp(-F.col("weight") - leniency)))).first()[0]
+    noisy = texts.select("row", "id", gumbel(seed, "id", "text").alias("noise"), "text")
+    weighed = staged(weigh(noisy, ratios), "weights")
+    low, middle = weighed.join(F.broadcast(good), F.col("id") == F.col("good_id"), "left_semi").agg(
+        F.percentile_approx("weight", [unlike, 0.5], 10_000)).first()[0] or (-leniency, 0.0)
+    # Where good documents weigh the same, any difference beyond rounding counts.
+    weighed = weighed.withColumn("likeness", (F.col("weight") - middle) * (leniency / max(middle - low, 0.1)))
+    weighed = weighed.withColumn("score", F.col("likeness") + F.col("noise"))
+    size = weighed.agg(F.sum(1 / (1 + F.exp(-F.col("likeness") - leniency)))).first()[0]
     if size:
         weighed = weighed.filter(F.col("score") >= kth_highest(weighed.select("score"), max(1, round(size))))
     return weighed.select("row", "weight")

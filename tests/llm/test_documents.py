@@ -124,6 +124,22 @@ def test_resampling_keeps_good_text(spark):
     assert resample(docs, labels.limit(0)).count() >= len(texts) - 1
 
 
+def test_few_bad_words_count_alike_in_tables_of_any_size(spark):
+    rng = random.Random(15)
+    rude = ["zzgrok", "qqblarf", "xxsnurk", "vvdrompf"]  # stand for toxic words
+    for n in (600, 6000):
+        texts = [prose(rng, 60).split() for _ in range(n)]
+        bad = set(range(0, n, 10)) | set(range(1, n, 10))
+        for i in bad:
+            for word in rng.sample(rude, 1 + i % 2):
+                texts[i][rng.randrange(60)] = word
+        labels = spark.createDataFrame([(i, 1, int(i in bad)) for i in range(n) if i // 10 % 2], "doc_id long, quality int, toxic int")
+        drawn = {r.row.doc_id for r in resample(table(spark, [" ".join(t) for t in texts]), labels).collect()}
+        held_out = {i for i in range(n) if not i // 10 % 2}
+        assert len(drawn & held_out & bad) <= 0.03 * len(held_out & bad), n
+        assert len((drawn & held_out) - bad) >= 0.95 * len(held_out - bad), n
+
+
 def plain_measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
