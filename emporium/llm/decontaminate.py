@@ -1,9 +1,8 @@
 """Find benchmark items inside documents, by SimHash over item-sized windows.
 
 Every window of a document that has the length of some item gets a 64-bit SimHash
-of its words.  The items' fingerprints are indexed by sixteen blocks of four bits:
-two fingerprints that differ in at most fifteen bits agree in a block, so the index
-finds every item within that radius.  For these the exact similarity of runs of
+of its words, which is held against those of all items of that length.  Texts at the
+limit differ in about ten bits, and 24 are allowed.  For these the exact similarity of runs of
 five words, weighted by how often each occurs, decides.  A window with too few runs
 from any item can't reach the limit and needs no fingerprint.  Items longer than the
 document are compared with all of it.
@@ -18,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow import bounded, ranges
+from emporium.llm.arrow import bounded
 from emporium.llm.common import staged
 from emporium.llm.words import numbered, shingles, word_hashes
 
-BLOCKS, WIDTH = 16, 4  # of a 64-bit fingerprint
-_SHIFTS = np.arange(BLOCKS, dtype=np.uint64) * np.uint64(WIDTH)
+RADIUS = 24  # bits of 64 in which fingerprints of similar texts may differ
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
@@ -61,19 +59,18 @@ class ItemIndex:
         self.runs = [shingles(w, np.array([0, len(w)]), k)[0] for w in words]
         self.known = np.unique(np.concatenate(self.runs))
         self.prints = np.array([fingerprints(w, np.array([0]), np.array([len(w)]))[0] for w in words])
-        blocks = (self.prints[:, None] >> _SHIFTS & np.uint64(15)).astype(np.int64) + 16 * np.arange(BLOCKS)
-        order = np.argsort(blocks.ravel(), kind="stable")
-        self.listed = order // BLOCKS
-        self.cuts = np.searchsorted(blocks.ravel()[order], np.arange(16 * BLOCKS + 1))
-
-    def near(self, prints: np.ndarray, radius: int = BLOCKS - 1) -> tuple[np.ndarray, np.ndarray]:
-        """Which fingerprints lie within ``radius`` bits of which items."""
-        keys = (prints[:, None] >> _SHIFTS & np.uint64(15)).astype(np.int64) + 16 * np.arange(BLOCKS)
-        low, many = self.cuts[keys.ravel()], np.diff(self.cuts)[keys.ravel()]
-        window, item = np.repeat(np.arange(len(keys)).repeat(BLOCKS), many), self.listed[ranges(low, many)]
-        close = np.bitwise_count(prints[window] ^ self.prints[item]) <= radius
-        pairs = np.unique(window[close] * len(self.ids) + item[close])
-        return pairs // len(self.ids), pairs % len(self.ids)
+
+    def near(self, prints: np.ndarray, sizes: np.ndarray, whole: int) -> Iterator[tuple[int, int]]:
+        """Windows and the items within the radius that are as long, or longer where
+        the window is a whole document of ``whole`` words."""
+        for size in np.unique(sizes):
+            windows = np.flatnonzero(sizes == size)
+            items = np.flatnonzero(self.sizes >= size if size == whole else self.sizes == size)
+            for low in range(0, len(items), 4096):
+                part = items[low:low + 4096]
+                close = np.bitwise_count(prints[windows, None] ^ self.prints[part]) <= RADIUS
+                for window, item in zip(*np.nonzero(close)):
+                    yield windows[window], part[item]
 
     def search(self, words: np.ndarray, runs: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
         """Item, similarity, start and length in words of the best window of each
@@ -96,11 +93,10 @@ class ItemIndex:
         starts, sizes, best = np.concatenate(starts), np.concatenate(sizes), {}
         for low in range(0, len(starts), 1024):
             own, own_sizes = starts[low:low + 1024], sizes[low:low + 1024]
-            for window, item in zip(*self.near(fingerprints(words, own, own_sizes))):
-                if own_sizes[window] == min(self.sizes[item], len(words)):
-                    start, size = int(own[window]), int(own_sizes[window])
-                    alike = weighted_similarity(runs[start:start + size - self.k + 1], self.runs[item])
-                    best[item] = max(best.get(item, (0.0, 0)), (alike, -start))
+            for window, item in self.near(fingerprints(words, own, own_sizes), own_sizes, len(words)):
+                start, size = int(own[window]), int(own_sizes[window])
+                alike = weighted_similarity(runs[start:start + size - self.k + 1], self.runs[item])
+                best[item] = max(best.get(item, (0.0, 0)), (alike, -start))
         for item, (alike, start) in sorted(best.items()):
             if alike >= self.least:
                 yield self.ids[item], alike, -start, int(min(self.sizes[item], len(words)))

@@ -101,6 +101,15 @@ def test_documents_shorter_than_an_item_are_compared_whole(spark):
         assert {(r.doc_id, r.item_id): (r.similarity, r.start, r.n_words) for r in find_items(table(spark, texts), benchmark).collect()} == want
 
 
+def test_items_at_the_limit_are_found(spark):
+    rng = random.Random(21)
+    items = [prose(rng, 59) for _ in range(600)]
+    texts = [" ".join([*x.split()[:-6], *(f"new{i}x{n}" for n in range(6))]) for i, x in enumerate(items)]
+    assert all(likeness(runs(t), runs(x)) >= 0.8 for t, x in zip(texts, items))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(table(spark, texts), benchmark).collect()} == {(i, i) for i in range(600)}
+
+
 def test_kth_highest(spark):
     rng = random.Random(1)
     values = [rng.choice([1.5, rng.gauss(0, 1e6), rng.random()]) for _ in range(500)]
