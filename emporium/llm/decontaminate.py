@@ -56,7 +56,7 @@ class ItemIndex:
     def __init__(self, ids: list, words: list[np.ndarray], k: int, least: float):
         self.ids, self.k, self.least = ids, k, least
         self.sizes = np.array([len(w) for w in words])
-        self.runs = [shingles(w, np.array([0, len(w)]), k)[0] for w in words]
+        self.runs = [np.sort(shingles(w, np.array([0, len(w)]), k)[0]) for w in words]
         self.known = np.unique(np.concatenate(self.runs))
         self.prints = np.array([fingerprints(w, np.array([0]), np.array([len(w)]))[0] for w in words])
 
@@ -95,7 +95,11 @@ class ItemIndex:
             own, own_sizes = starts[low:low + 1024], sizes[low:low + 1024]
             for window, item in self.near(fingerprints(words, own, own_sizes), own_sizes, len(words)):
                 start, size = int(own[window]), int(own_sizes[window])
-                alike = weighted_similarity(runs[start:start + size - self.k + 1], self.runs[item])
+                part, known = runs[start:start + size - self.k + 1], self.runs[item]
+                shared = known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
+                if np.count_nonzero(shared) < self.least * len(part) - 1e-9:
+                    continue  # most fingerprints within the radius are near by chance
+                alike = weighted_similarity(part, known)
                 best[item] = max(best.get(item, (0.0, 0)), (alike, -start))
         for item, (alike, start) in sorted(best.items()):
             if alike >= self.least:
