@@ -31,3 +31,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def text_of(name: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def with_group(rows: DataFrame, groups: DataFrame, keys: list[str], size: str = "n") -> DataFrame:
+    """``rows`` joined to the row of ``groups`` with equal ``keys``; others are dropped.
+
+    ``size`` says how many rows a group has.  Groups that hold over a 4096th of all rows
+    are fewer than 4096, so they are sent to the rows; only the others are shuffled, and no
+    task gets a large group.  Both tables are read more than once: pass stored ones."""
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.filter(F.col(size) * 4096 > total))
+    others = rows.join(large.select(keys), keys, "left_anti").join(groups.filter(F.col(size) * 4096 <= total), keys)
+    return rows.join(large, keys).unionByName(others)

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (decontaminate, importance, line_rules, mixing, near_lines, order_minhash,
-                          personal_data, repeats, secret_ledger, token_files)
+from emporium.llm import (decontaminate, importance, line_rules, middles, mixing, near_lines, order_minhash,
+                          passages, personal_data, repeats, secret_ledger, target_resampling, token_files)
 from emporium.llm.common import new_folder
 
 
@@ -97,3 +97,25 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each document that equal or closely resemble an earlier line."""
     found = near_lines.repeated_lines(read(spark, folder, "documents"))
     return found.withColumn("n_equal", F.size("equal").cast("long")).withColumn("n_similar", F.size("similar").cast("long"))
+
+
+def target_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight and score against the words of ``benchmark``, and the rank of
+    the tenth that is drawn."""
+    found = target_resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), words=(1, 1))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was cut for filling in its middle, with hashes of the output and
+    of the text restored from it."""
+    moved = middles.move_middles(read(spark, folder, "documents"))
+    return moved.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(middles.restored(), 256).alias("restored_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of 20 words or more that occur
+    earlier, and a hash of the rest."""
+    rest = passages.without_passages(read(spark, folder, "documents"))
+    return rest.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
