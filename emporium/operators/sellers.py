@@ -134,6 +134,43 @@ def state_route_late_rates(mp, min_orders: int = 100) -> DataFrame:
         F.asc("customer_state"))
 
 
+def seller_late_causes(mp) -> DataFrame:
+    """Whether each seller's late deliveries began with a late handover to the carrier or
+    arose on the way.
+
+    The handover is late when the carrier got the order after the latest deadline of the
+    seller's lines in it, and unknown without a carrier date.  Late orders with an unknown
+    handover have neither cause."""
+    pairs = mp.order_lines.groupBy("seller_id", "order_id").agg(F.max("shipping_limit_date").alias("deadline"))
+    orders = delivered_dated(mp.master).select("order_id", "order_delivered_carrier_date", "is_late", "avg_review_score")
+    handed_late = F.col("order_delivered_carrier_date") > F.col("deadline")
+    return pairs.join(orders, "order_id").groupBy("seller_id").agg(
+        F.count("*").alias("delivered_orders"), count_where(handed_late).alias("late_handovers"),
+        pct2(count_where(handed_late), F.count(handed_late)).alias("late_handover_rate"),
+        count_where(is_late()).alias("late_orders"),
+        count_where(is_late() & handed_late).alias("late_after_late_handover"),
+        count_where(is_late() & ~handed_late).alias("late_in_transit"),
+        mean2_hundredths("avg_review_score").alias("avg_review_score"))
+
+
+def _causes_sql() -> str:
+    from emporium.functions.sqltext import mean_2dp, pct2 as pct
+    from emporium.operators.master import ORDERS_MASTER_CTE
+    return f"""{ORDERS_MASTER_CTE},
+l AS (SELECT seller_id, order_id, max(shipping_limit_date) AS deadline FROM order_lines GROUP BY 1, 2),
+b AS (SELECT seller_id, is_late, avg_review_score, order_delivered_carrier_date > deadline AS h
+      FROM l JOIN orders_master USING (order_id)
+      WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders, count(*) FILTER (h) AS late_handovers,
+       {pct('count(*) FILTER (h)', 'count(h)')} AS late_handover_rate, count(*) FILTER (is_late = 1) AS late_orders,
+       count(*) FILTER (is_late = 1 AND h) AS late_after_late_handover,
+       count(*) FILTER (is_late = 1 AND NOT h) AS late_in_transit, {mean_2dp('avg_review_score')} AS avg_review_score
+FROM b GROUP BY 1"""
+
+
+SELLER_LATE_CAUSES_SQL = _causes_sql()
+
+
 def seller_category_metrics(mp, min_orders: int = 50) -> DataFrame:
     """Per (seller, location, clean category) with enough orders."""
     lines = mp.line_facts.join(_seller_location(mp), "seller_id", "left")

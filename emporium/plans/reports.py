@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import (checks, clean, dashboard, delivery, exploration, profile,
-                                quality, revenue, sellers)
+from emporium.operators import (checks, clean, customers, dashboard, delivery, exploration, history,
+                                places, profile, quality, revenue, sellers)
 from emporium.operators import master as master_ops
 from emporium.sources.marketplace import Marketplace
 
@@ -142,6 +142,13 @@ def dq_order_payment_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_order_payment_lookup(mp, quality.busiest_payment_order(mp))
 
 
+# -- sellers' records, places and customers -------------------------------
+seller_history_at_purchase = over_folder(history.seller_history_at_purchase)
+seller_late_causes = over_folder(sellers.seller_late_causes)
+delivery_distance_effect = over_folder(places.delivery_distance_effect)
+geo_point_quality = over_folder(places.geo_point_quality)
+customer_segments = over_folder(customers.customer_segments)
+low_review_words = over_folder(customers.low_review_words)
 
 
 # -- low-review model study ----------------------------------------------

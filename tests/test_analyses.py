@@ -2,8 +2,10 @@
 
 import pytest
 
-from emporium.operators.analysis_sql import ANALYSIS_SQL, ORDERED
+from emporium.operators.analysis_sql import ORDERED
+from emporium.operators.quality_sql import QUALITY_SQL
 from emporium.plans import reports
+from emporium.plans.reference_sql import REFERENCE_SQL
 from tests.oracle import assert_same, duck
 
 
@@ -12,7 +14,7 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(ANALYSIS_SQL))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - set(QUALITY_SQL) - {"orders_master"}))
 def test_analysis_matches_statement(name, spark, sf001, con):
     df = getattr(reports, name)(spark, sf001)
-    assert_same(df, con, ANALYSIS_SQL[name], ordered=name in ORDERED)
+    assert_same(df, con, REFERENCE_SQL[name], ordered=name in ORDERED)
