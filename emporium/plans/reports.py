@@ -197,6 +197,12 @@ def balanced_forest_low_review(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).balanced_forest()
 
 
+def preshipment_low_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-review probability of recent orders, from what was known when they were placed."""
+    from emporium.models.preshipment import preshipment_low_review as score
+    return score(Marketplace.open(spark, folder))
+
+
 def knn_imputed_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest on KNN-imputed features, at its F1-best threshold."""
     return _study(spark, folder).knn_imputed_forest()
