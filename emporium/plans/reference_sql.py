@@ -3,7 +3,7 @@ raw tables registered as views under their own names."""
 
 from __future__ import annotations
 
-from emporium.operators import customers, history, master, places, sellers
+from emporium.operators import customers, history, master, places, references, sellers
 from emporium.operators.analysis_sql import ANALYSIS_SQL
 from emporium.operators.quality_sql import QUALITY_SQL
 
@@ -16,5 +16,6 @@ REFERENCE_SQL: dict[str, str] = {
     "delivery_distance_effect": places.DELIVERY_DISTANCE_SQL,
     "geo_point_quality": places.GEO_POINT_QUALITY_SQL,
     "customer_segments": customers.CUSTOMER_SEGMENTS_SQL,
+    "orphan_rows": references.ORPHAN_ROWS_SQL,
     "low_review_words": customers.LOW_REVIEW_WORDS_SQL,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import (checks, dashboard, delivery, exploration, profile, quality,
-                                revenue, sellers)
+                                references, revenue, sellers)
 from emporium.operators.master import read_master, write_master
 from emporium.session import ensure_checkpoint_dir
 from emporium.sources.marketplace import Marketplace
@@ -124,6 +124,15 @@ def orders_master(spark: SparkSession, folder: str, out: str | None = None) -> D
     return mp.master
 
 
+def orphan_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Count the raw rows that refer to something missing, and set copies of them aside
+    for repair under ``out``, in place of the last ones."""
+    mp = Marketplace.open(spark, folder)
+    path = os.path.join(out or run_folder(spark, "orphan-rows"), "orphans")
+    references.orphan_copies(mp).write.mode("overwrite").partitionBy("reference").parquet(path)
+    return references.orphan_counts(mp)
+
+
 def dashboard_export(spark: SparkSession, folder: str, out: str | None = None,
                      mp: Marketplace | None = None) -> DataFrame:
     """Write the ten dashboard datasets as headed CSV folders under ``out``."""

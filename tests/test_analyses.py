@@ -4,7 +4,7 @@ import pytest
 
 from emporium.operators.analysis_sql import ORDERED
 from emporium.operators.quality_sql import QUALITY_SQL
-from emporium.plans import reports
+from emporium.plans import reports, runs
 from emporium.plans.reference_sql import REFERENCE_SQL
 from tests.oracle import assert_same, duck
 
@@ -16,5 +16,5 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - set(QUALITY_SQL) - {"orders_master"}))
 def test_analysis_matches_statement(name, spark, sf001, con):
-    df = getattr(reports, name)(spark, sf001)
-    assert_same(df, con, REFERENCE_SQL[name], ordered=name in ORDERED)
+    job = getattr(reports, name, None) or getattr(runs, name)
+    assert_same(job(spark, sf001), con, REFERENCE_SQL[name], ordered=name in ORDERED)
