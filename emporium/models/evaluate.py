@@ -32,6 +32,29 @@ def binary_metrics(scored: DataFrame, label: str = LABEL,
         _safe_ratio(2 * precision * recall, precision + recall).alias("f1"))
 
 
+def class_reports(confusions: DataFrame) -> DataFrame:
+    """Precision, recall, F1 and support of both classes of each ``model``, with their plain
+    and their support-weighted means, from confusion counts ``tp``, ``fp``, ``tn``, ``fn``.
+
+    A ratio with a zero denominator is 0.  Means are taken before rounding to 4 decimals."""
+    def of_class(hit: str, false: str, missed: str):
+        precision = _safe_ratio(F.col(hit), F.col(hit) + F.col(false))
+        recall = _safe_ratio(F.col(hit), F.col(hit) + F.col(missed))
+        return precision, recall, _safe_ratio(2 * precision * recall, precision + recall), F.col(hit) + F.col(missed)
+
+    def row(label: str, values):
+        *ratios, support = values
+        return F.struct(F.lit(label).alias("class_label"), *[F.round(v, 4).alias(c) for v, c in zip(ratios, (
+            "precision", "recall", "f1_score"))], support.cast("long").alias("support"))
+
+    low, other = of_class("tp", "fp", "fn"), of_class("tn", "fn", "fp")
+    total = low[3] + other[3]
+    rows = [row("Low Review", low), row("Not Low Review", other),
+            row("macro avg", [*[(a + b) / 2 for a, b in zip(low[:3], other)], total]),
+            row("weighted avg", [*[_safe_ratio(a * low[3] + b * other[3], total) for a, b in zip(low[:3], other)], total])]
+    return confusions.select("model", F.explode(F.array(*rows)).alias("r")).select("model", "r.*")
+
+
 def rescore_at_threshold(scored: DataFrame, threshold: float,
                          probability: str = "probability") -> DataFrame:
     """Prediction 1 where probability >= threshold, else 0; other columns kept."""

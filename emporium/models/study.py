@@ -9,8 +9,11 @@ lost executor recomputes from the checkpoint and not from the master build.
 
 from __future__ import annotations
 
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from itertools import batched
 
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
@@ -18,11 +21,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.running import ranked
 from emporium.models import cluster as km
 from emporium.models.dataset import (LABEL, assign_split, feature_missing_profile, label_counts,
                                      model_set, train_feature_medians)
 from emporium.models.encode import encode, encoded_names, fit_encoder, probability_of_one
-from emporium.models.evaluate import binary_metrics, f1_best_threshold, rescore_at_threshold
+from emporium.models.evaluate import binary_metrics, class_reports, f1_best_threshold, rescore_at_threshold
 from emporium.session import ensure_checkpoint_dir
 
 # Boosted-tree configurations: rounds, step, depth, row/feature sampling, weighting.
@@ -57,14 +61,13 @@ def run_concurrently(tasks: dict):
 
 class LowReviewStudy:
     def __init__(self, master: DataFrame, seed: int = 42, forest_trees: int = 100,
-                 forest_depth: int = 12, balanced_trees: int = 200, balanced_groups: int = 20,
+                 forest_depth: int = 12, balanced_trees: int = 200,
                  clusters: int = 6):
         self.master = master
         self.seed = seed
         self.forest_trees = forest_trees
         self.forest_depth = forest_depth
         self.balanced_trees = balanced_trees
-        self.balanced_groups = balanced_groups
         self.clusters = clusters
         ensure_checkpoint_dir(master.sparkSession)
 
@@ -193,27 +196,40 @@ class LowReviewStudy:
             out = out.unionByName(p)
         return out
 
-    def balanced_forest(self) -> DataFrame:
-        """Forest whose trees each see all positive train rows and a random draw
-        of negatives of about the same size.  Trees are grown in groups that
-        share one draw; probabilities are the mean over all trees."""
+    def balanced_draws(self) -> list[DataFrame]:
+        """For each tree of the balanced forest its train rows: all positives, and as many
+        negatives drawn for this tree alone.
+
+        Negatives get a random place once.  Every tree then deals the places anew by a
+        factor without common divisor with their number, and takes the first ones, which
+        gives each draw its exact size without sorting again."""
         neg, pos = self.class_counts
-        fraction = min(1.0, pos / max(neg, 1))
-        train = self.encoded_train.withColumn("w", F.lit(1.0))
-        positives = train.filter(F.col(LABEL) == 1)
-        negatives = train.filter(F.col(LABEL) == 0)
-        per_group = max(1, self.balanced_trees // self.balanced_groups)
-        test = self.encoded_test
-        prob_cols = []
-        for g in range(self.balanced_groups):
-            draw = positives.unionByName(negatives.sample(False, fraction, seed=self.seed + g))
-            model = self._forest(per_group, self.seed + g).fit(draw)
-            test = (model.transform(test).withColumn(f"_p{g}", probability_of_one())
-                    .drop("rawPrediction", "probability", "prediction"))
-            prob_cols.append(F.col(f"_p{g}"))
-        mean = sum(prob_cols[1:], prob_cols[0]) / len(prob_cols)
-        return rescore_at_threshold(
-            test.select("order_id", LABEL, mean.alias("probability")), 0.5)
+        train = self.encoded_train.select("order_id", LABEL, "features")
+        negatives = ranked(train.filter(F.col(LABEL) == 0), [F.xxhash64("order_id", F.lit(self.seed)), F.col("order_id")], "place")
+        rows = train.filter(F.col(LABEL) == 1).withColumn("place", F.lit(None).cast("long")).unionByName(negatives)
+        parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism, (neg + pos) // 20_000))
+        rows = rows.coalesce(parts).checkpoint() if neg + pos <= ROWS_PER_TASK else rows.checkpoint()
+        rng, draws = random.Random(self.seed), []
+        for _ in range(self.balanced_trees):
+            factor = next(f for f in iter(lambda: rng.randrange(1, 1 << 20), None) if math.gcd(f, max(neg, 1)) == 1)
+            draws.append(rows.filter(F.col("place").isNull() | (F.pmod(F.col("place") * factor, F.lit(max(neg, 1))) < pos)).drop("place"))
+        return draws
+
+    def balanced_forest(self, at_once: int = 8, per_pass: int = 25) -> DataFrame:
+        """Forest whose trees each see all positive train rows and their own draw of as
+        many negatives; probabilities are the mean over all trees."""
+        def grow(seed: int, draw: DataFrame):
+            return RandomForestClassifier(labelCol=LABEL, numTrees=1, bootstrap=False, maxDepth=self.forest_depth, seed=seed,
+                                          featureSubsetStrategy="sqrt").fit(draw)
+        with ThreadPoolExecutor(at_once) as pool:
+            trees = list(pool.map(grow, range(self.seed, self.seed + self.balanced_trees), self.balanced_draws()))
+        test = self.encoded_test.select("order_id", LABEL, "features").withColumn("_sum", F.lit(0.0))
+        for group in batched(trees, per_pass):  # stored in between, as one plan for all trees would be huge
+            for tree in group:
+                test = tree.transform(test).withColumn("_sum", F.col("_sum") + probability_of_one()).select(
+                    "order_id", LABEL, "features", "_sum")
+            test = test.checkpoint()
+        return rescore_at_threshold(test.select("order_id", LABEL, (F.col("_sum") / len(trees)).alias("probability")), 0.5)
 
     def forest_importances(self) -> DataFrame:
         names = encoded_names(self.encoder)
@@ -290,20 +306,23 @@ class LowReviewStudy:
         scored["Random Forest Tuned Threshold"] = self.tuned(scored["Random Forest"])
         return {name: scored[name] for name in MODEL_NAMES}
 
+    @cached_property
+    def model_metrics(self) -> dict:
+        """Confusion counts and metrics of every model: nine one-row aggregates, computed
+        side by side."""
+        return run_concurrently({n: (lambda s=s: binary_metrics(s).first()) for n, s in self.scored_models().items()})
+
     def model_comparison(self) -> DataFrame:
-        def metrics(name, scored):
-            m = binary_metrics(scored).first()
-            return (name, round(m.accuracy, 4), round(m.precision, 4), round(m.recall, 4),
-                    round(m.f1, 4))
-        models = self.scored_models()
-        # Nine one-row metric aggregates, computed side by side.
-        rows = run_concurrently({n: (lambda n=n, s=s: metrics(n, s)) for n, s in models.items()})
-        spark = self.master.sparkSession
-        table = spark.createDataFrame(
-            [rows[n] for n in MODEL_NAMES],
-            "model string, accuracy double, precision double, recall double, f1_score double")
+        rows = [(n, *[round(self.model_metrics[n][c], 4) for c in ("accuracy", "precision", "recall", "f1")]) for n in MODEL_NAMES]
+        table = self.master.sparkSession.createDataFrame(
+            rows, "model string, accuracy double, precision double, recall double, f1_score double")
         return table.orderBy(F.desc("f1_score"), F.asc("model"))
 
+    def class_reports(self) -> DataFrame:
+        """Metrics of both classes and their means for every model."""
+        rows = [(n, *[self.model_metrics[n][c] for c in ("tp", "fp", "tn", "fn")]) for n in MODEL_NAMES]
+        return class_reports(self.master.sparkSession.createDataFrame(rows, "model string, tp long, fp long, tn long, fn long"))
+
 
 def f1_gap_top_two(comparison: DataFrame) -> DataFrame:
     """F1 of the best model minus that of the second, in the table's order."""

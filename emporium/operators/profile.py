@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, NumericType, StringType, TimestampNTZType,
+from pyspark.sql.types import (DateType, NumericType, StringType, TimestampNTZType,
                                TimestampType)
 
 from emporium.functions.exact import pct2
@@ -25,10 +25,11 @@ def _is_time(dt) -> bool:
     return isinstance(dt, (TimestampType, TimestampNTZType, DateType))
 
 
-def _number_text(c: Column, dt) -> Column:
-    if isinstance(dt, DecimalType):
-        return c.cast("double").cast("string")
-    return c.cast("string")
+def _number_text(c: Column) -> Column:
+    """A number rounded to 2 decimals, half away from zero, in plain notation with at
+    least one decimal; infinities and the like by name."""
+    plain = c.cast("string").try_cast("decimal(38,2)").cast("string")
+    return F.coalesce(F.regexp_replace(plain, "0$", ""), c.cast("string"))
 
 
 def _text_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -75,7 +76,7 @@ def column_profile(df: DataFrame) -> DataFrame:
                     (F.floor(hi.cast("double")) == hi.cast("double"))
             rng = F.when(whole, F.concat(lo.cast("decimal(38,0)").cast("string"), F.lit(" to "),
                                          hi.cast("decimal(38,0)").cast("string"))) \
-                   .otherwise(F.concat(_number_text(lo, dt), F.lit(" to "), _number_text(hi, dt)))
+                   .otherwise(F.concat(_number_text(lo), F.lit(" to "), _number_text(hi)))
         elif isinstance(dt, StringType):
             rng = F.lit(None).cast("string")
         else:

@@ -55,7 +55,8 @@ def lowest_scored_sellers(mp, min_orders: int = 50, n: int = 15) -> DataFrame:
                 F.desc("total_item_revenue"), F.asc("seller_id"))
     located = worst.join(_seller_location(mp), "seller_id", "left")
     return located.select("seller_id", "seller_city", "seller_state", "item_rows",
-                          "total_orders", "total_item_revenue", "avg_review_score")
+                          "total_orders", "total_item_revenue", "avg_review_score").orderBy(
+        F.asc_nulls_first("avg_review_score"), F.desc("total_item_revenue"), F.asc("seller_id"))
 
 
 def seller_order_base(mp) -> DataFrame:
@@ -172,10 +173,8 @@ SELLER_LATE_CAUSES_SQL = _causes_sql()
 
 
 def seller_category_metrics(mp, min_orders: int = 50) -> DataFrame:
-    """Per (seller, location, clean category) with enough orders."""
-    lines = mp.line_facts.join(_seller_location(mp), "seller_id", "left")
-    groups = lines.groupBy("seller_id", "seller_city", "seller_state",
-                           F.col("category_name_clean").alias("product_category")).agg(
+    """Per seller and clean category with enough orders."""
+    groups = mp.line_facts.groupBy("seller_id", F.col("category_name_clean").alias("product_category")).agg(
         F.count(F.lit(1)).alias("item_rows"),
         F.countDistinct("order_id").alias("total_orders"),
         money_sum(_line_revenue()).alias("total_item_revenue"),
@@ -183,21 +182,22 @@ def seller_category_metrics(mp, min_orders: int = 50) -> DataFrame:
     return min_rows(groups, "total_orders", min_orders)
 
 
-def _pair_keys():
-    return [F.asc("seller_id"), F.asc("seller_city"), F.asc("seller_state"),
-            F.asc("product_category")]
+def _top_pairs(mp, min_orders: int, n: int, *order) -> DataFrame:
+    """The first pairs in ``order``.  Only these few are joined with the sellers' places."""
+    order = *order, F.asc("seller_id"), F.asc("product_category")
+    located = top(seller_category_metrics(mp, min_orders), n, *order).join(_seller_location(mp), "seller_id", "left")
+    return located.select("seller_id", "seller_city", "seller_state", "product_category", "item_rows", "total_orders",
+                          "total_item_revenue", "avg_review_score").orderBy(*order)
 
 
 def seller_category_revenue(mp, min_orders: int = 50, n: int = 20) -> DataFrame:
     """Seller-category pairs with the highest item revenue."""
-    return top(seller_category_metrics(mp, min_orders), n, F.desc("total_item_revenue"),
-               *_pair_keys())
+    return _top_pairs(mp, min_orders, n, F.desc("total_item_revenue"))
 
 
 def seller_category_low_scores(mp, min_orders: int = 50, n: int = 20) -> DataFrame:
     """Seller-category pairs with the lowest line-weighted score."""
-    return top(seller_category_metrics(mp, min_orders), n,
-               F.asc_nulls_first("avg_review_score"), F.desc("total_item_revenue"), *_pair_keys())
+    return _top_pairs(mp, min_orders, n, F.asc_nulls_first("avg_review_score"), F.desc("total_item_revenue"))
 
 
 def marketplace_kpis(mp) -> DataFrame:

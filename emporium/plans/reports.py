@@ -246,6 +246,11 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).model_comparison()
 
 
+def model_class_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Test metrics of both classes, with their means, for every low-review model."""
+    return _study(spark, folder).class_reports()
+
+
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importances of the random forest's encoded features."""
     return _study(spark, folder).forest_importances()

@@ -9,6 +9,7 @@ small and written as single headed CSV files per dataset.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,17 +88,18 @@ def _written(rows: list[tuple[str, str]], spark: SparkSession) -> DataFrame:
 
 
 def raw_load(spark: SparkSession, folder: str, database: str = "marketplace_raw") -> DataFrame:
-    """Load the nine raw extracts with their declared schemas into
-    tables of ``database``, replacing earlier content, and report the rows
-    stored per table.  A missing or mistyped column rejects the load before
-    any table is written.  Tables name their folder, so a new session whose catalog
-    does not know them yet takes over and replaces what lies there."""
+    """Load the nine raw extracts with their declared schemas into managed tables of
+    ``database``, replacing earlier content, and report the rows stored per table.
+
+    A missing or mistyped column rejects the load before any table is written.  A
+    catalog that doesn't know the database yet gets it in a folder of its own: what another
+    catalog left in the usual place stays there and isn't in the way."""
     frames = {name: read_raw(spark, folder, name, check=True) for name in RAW_TABLES}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    home = spark.catalog.getDatabase(database).locationUri
+    if not spark.catalog.databaseExists(database):
+        home = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), f"{database}-{uuid.uuid4().hex}.db")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{home}'")
     for name, df in frames.items():
-        (df.write.mode("overwrite").format("parquet").option("path", f"{home}/{name}")
-         .saveAsTable(f"{database}.{name}"))
+        df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
     return quality.table_row_counts({name: spark.table(f"{database}.{name}")
                                      for name in RAW_TABLES})
 

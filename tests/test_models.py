@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.models.dataset import FEATURES, LEAKAGE, NUMERIC, assign_split
-from emporium.models.evaluate import binary_metrics, f1_best_threshold, rescore_at_threshold
+from emporium.models.evaluate import binary_metrics, class_reports, f1_best_threshold, rescore_at_threshold
 
 
 def test_features_and_leakage_disjoint():
@@ -140,3 +140,70 @@ def test_knn_neighbour_values_match_brute_force(spark, monkeypatch):
     assert set(got) == set(want)
     for key, value in want.items():
         assert got[key] == pytest.approx(value), key
+
+
+@pytest.fixture(scope="module")
+def study(spark, mp001):
+    """A study with few trees."""
+    from emporium.models.study import LowReviewStudy
+    return LowReviewStudy(mp001.master, forest_trees=10, balanced_trees=12)
+
+
+def test_every_tree_of_the_balanced_forest_has_its_own_draw(study):
+    neg, pos = study.class_counts
+    lows = {r.order_id for r in study.encoded_train.filter("low_review_flag = 1").collect()}
+    draws = []
+    for draw in study.balanced_draws():
+        ids = {r.order_id: r.low_review_flag for r in draw.collect()}
+        assert {i for i, flag in ids.items() if flag} == lows and len(ids) == 2 * pos
+        draws.append({i for i, flag in ids.items() if not flag})
+    assert len(set(map(frozenset, draws))) == 12
+    # Independent draws of pos out of neg share pos * pos / neg orders.
+    shared = [len(a & b) for a, b in itertools.combinations(draws, 2)]
+    assert 0.8 < np.mean(shared) / (pos * pos / neg) < 1.2
+
+
+def test_models_tell_low_reviews_apart(study):
+    for scored in (study.logistic(), study.random_forest(), study.balanced_forest(), study.cluster_feature_forest()):
+        assert scored.columns == ["order_id", "low_review_flag", "probability", "prediction"]
+        means = dict(scored.groupBy("low_review_flag").agg(F.avg("probability")).collect())
+        assert scored.count() == study.test.count() and 0 <= means[0] < means[1] <= 1
+        assert binary_metrics(scored).first().accuracy > 0.6
+
+
+def test_label_counts_and_missing_values(study):
+    counts = {(r.subset, r.low_review_flag): r.orders for r in study.label_counts().collect()}
+    assert all(counts["all", f] == counts["train", f] + counts["test", f] for f in (0, 1))
+    row = study.model_set.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FEATURES]).first()
+    assert {r.feature: r.missing_count for r in study.feature_missing_profile().collect()} == row.asDict()
+
+
+def test_encoding_is_fitted_on_train(spark, study):
+    from emporium.models.encode import encode, encoded_names
+    names = encoded_names(study.encoder)
+    odd = spark.createDataFrame([("o", "never seen", None, *[None] * len(NUMERIC))], study.model_set.drop("low_review_flag").schema)
+    values = dict(zip(names, encode(study.encoder, odd, ["order_id"]).first().features.toArray()))
+    assert not any(v for n, v in values.items() if n.startswith("order_status_") or n.startswith("customer_state_") and "Missing" not in n)
+    middle = {r.feature: r.median for r in study.train_feature_medians().collect()}
+    spread = study.train.agg(*[F.stddev(F.coalesce(c, F.lit(middle[c]))).alias(c) for c in NUMERIC]).first()
+    means = study.train.agg(*[F.avg(F.coalesce(c, F.lit(middle[c]))).alias(c) for c in NUMERIC]).first()
+    for c in NUMERIC:
+        assert values[c] == pytest.approx((middle[c] - means[c]) / spread[c] if spread[c] else 0.0, abs=1e-6)
+
+
+def test_importances_are_ranked_and_readable(study):
+    found = study.forest_importances().collect()
+    assert [r["rank"] for r in found] == list(range(1, len(found) + 1))
+    assert sum(r.importance for r in found) == pytest.approx(1) and found[0].importance >= found[-1].importance
+    assert {"is late", "status: delivered"} <= {r.feature_clean for r in found}
+
+
+def test_class_reports_obey_their_laws(spark):
+    counts = {"a": (30, 10, 50, 20), "b": (0, 0, 60, 50), "c": (0, 0, 0, 0)}
+    found = class_reports(spark.createDataFrame([(m, *c) for m, c in counts.items()], "model string, tp long, fp long, tn long, fn long"))
+    rows = {(r.model, r.class_label): tuple(r[2:]) for r in found.collect()}
+    assert rows["a", "Low Review"] == (0.75, 0.6, 0.6667, 50)
+    assert rows["a", "Not Low Review"] == (0.7143, 0.8333, 0.7692, 60)
+    assert rows["a", "macro avg"] == (0.7321, 0.7167, 0.7179, 110)
+    assert rows["a", "weighted avg"][1] == round(80 / 110, 4)  # the accuracy
+    assert rows["b", "Low Review"] == (0.0, 0.0, 0.0, 50) and rows["c", "weighted avg"] == (0.0, 0.0, 0.0, 0)

@@ -1,5 +1,7 @@
 """Stored results: same types and values as computed ones, and reruns replace them."""
 
+import os
+
 from emporium import Marketplace
 from emporium.models import cluster
 from emporium.models.study import LowReviewStudy
@@ -20,11 +22,25 @@ def test_stored_master_keeps_columns_and_types(spark, sf0001, tmp_path):
     assert rows(spark.table("clean_order_items")) == rows(Marketplace.open(spark, sf0001).item_summary)
 
 
-def test_load_takes_over_tables_the_catalog_forgot(spark, sf0001):
+def test_load_fills_managed_tables(spark, sf0001):
     want = rows(dq_table_row_counts(Marketplace.open(spark, sf0001)))
-    assert rows(runs.raw_load(spark, sf0001, "forgotten_tables")) == want
-    spark.sql("DROP TABLE forgotten_tables.shop_orders")  # its files stay, as for a new session
-    assert rows(runs.raw_load(spark, sf0001, "forgotten_tables")) == want
+    home = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    left = os.path.join(home, "forgotten_tables.db", "shop_orders")  # by a session whose catalog is gone
+    spark.range(3).write.mode("overwrite").parquet(left)
+    for _ in range(2):
+        assert rows(runs.raw_load(spark, sf0001, "forgotten_tables")) == want
+    assert {t.tableType for t in spark.catalog.listTables("forgotten_tables") if not t.isTemporary} == {"MANAGED"}
+    assert spark.read.parquet(left).count() == 3
+    spark.sql("DROP DATABASE forgotten_tables CASCADE")
+
+
+def test_exports_hold_the_datasets(spark, sf0001, tmp_path):
+    written = {r.dataset: r for r in runs.dashboard_export(spark, sf0001, str(tmp_path)).collect()}
+    mp = Marketplace.open(spark, sf0001)
+    for name, dataset in runs.DASHBOARD_DATASETS.items():
+        want = dataset(mp)
+        found = spark.read.option("header", True).csv(written[name].path)
+        assert found.columns == want.columns and found.count() == written[name].rows == want.count()
 
 
 def test_clusters(spark, sf0001):

@@ -1,5 +1,7 @@
 """Hand-computed cases for the rules of the clean summaries, master and analyses."""
 
+from pyspark.sql import functions as F
+
 from emporium.operators import dashboard, delivery, quality, revenue
 from emporium.operators.delivery import delay_bucket_order
 from emporium.operators.master import review_group
@@ -163,6 +165,13 @@ def test_column_profile_lists_small_domains_and_sketches_large_ones(spark):
     assert abs(card["k"][0] - 40) <= 2
 
 
+def test_profile_shows_plain_numbers(spark):
+    from emporium.operators.profile import column_profile
+    df = spark.createDataFrame([(0.85, 12345678.915, -0.5, 1e15), (13440.0, 0.25, 1e9 + 0.5, 2e15)], "a double, b double, c double, d double")
+    assert [r.value_range for r in column_profile(df.withColumn("e", F.col("b").cast("decimal(18,2)"))).collect()] == [
+        "0.85 to 13440.0", "0.25 to 12345678.92", "-0.5 to 1000000000.5", "1000000000000000 to 2000000000000000", "0.25 to 12345678.92"]
+
+
 def test_route_counts_an_order_once_per_seller_state(spark):
     from emporium.operators.sellers import state_route_late_rates
     customers = [(f"co{i}", f"u{i}", "01000", "somewhere", "AA") for i in (1, 2)]
