@@ -1,117 +1,95 @@
 """The order master kept current while orders, lines, payments and reviews
 arrive as streams.
 
-The four sources are unioned into one stream of tagged rows (each row carries
-its table's columns in its own struct), so one query with one checkpoint
-covers them all and a batch sees every table's new rows together.  Per
-micro-batch:
-
-1. the new rows are appended to a raw store, one folder per (table, batch),
-   overwritten if the batch is re-run;
-2. the orders touched by the batch are recomputed from all stored rows of
-   those orders with the same code as the batch master, so the values equal a
-   full rebuild whatever order or batching the rows arrived in;
-3. the recomputed rows become the batch's version of those orders in the
-   master change log (see :mod:`emporium.streaming.changelog`).
-
-The stored rows of the touched orders are found by a semi join on order_id,
-so work per batch grows with the raw store; the store is partitioned by a hash
-bucket of order_id so that the join can prune buckets when few are touched.
+The four sources are unioned into one stream of tagged rows, and one streaming
+aggregation keeps what the master needs of each order as state: the order's row, its
+distinct lines, and sums over its payments and reviews.  A batch emits only the orders
+it touches, so its work follows their number and not all that ever arrived.  Their
+master rows are assembled by the code of the batch build, with customers and product
+categories looked up in the static tables, and written to a change log.
+
+Restarts resume from the checkpoint, and a batch run again replaces its own changes,
+so no row counts twice.  For large states choose the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from emporium.operators.clean import (clean_order_items, clean_order_payments,
-                                      clean_order_reviews, clean_product_categories,
-                                      unique_order_lines)
+from emporium.functions.exact import money_sum, r2_ratio
+from emporium.operators.clean import LINE_COLUMNS, clean_order_items, clean_product_categories
 from emporium.operators.master import MASTER_COLUMNS, assemble_master
+from emporium.session import ensure_checkpoint_dir
 from emporium.sources.schemas import ORDER_TABLES, RAW_SCHEMAS
-from emporium.streaming.changelog import read_current, write_version
+from emporium.streaming.changelog import ChangeLog
 
-BUCKETS = 64
 STREAM_COLUMNS = ["order_id", "order_status", "is_late", "delay_days", "avg_review_score",
                   "review_count", "review_group", "total_payment_value", "payment_row_count",
                   "item_row_count", "total_order_item_value", "product_categories"]
 
 
-def _tagged(spark: SparkSession, sources: dict[str, str],
-            max_files_per_trigger: int | None) -> DataFrame:
-    """Union of the four order streams; column ``t_<table>`` holds the row of
-    its table and is null for the others."""
-    parts = []
-    for name in ORDER_TABLES:
-        reader = spark.readStream.schema(RAW_SCHEMAS[name])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(sources[name])
-        cols = [F.col("order_id")]
-        for other in ORDER_TABLES:
-            if other == name:
-                cols.append(F.struct(*[F.col(c) for c in RAW_SCHEMAS[name].fieldNames()])
-                            .alias(f"t_{other}"))
-            else:
-                cols.append(F.lit(None).cast(RAW_SCHEMAS[other]).alias(f"t_{other}"))
-        parts.append(stream.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _bucket(col="order_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS))
+def _tagged(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int | None) -> DataFrame:
+    """Union of the four order streams: the row of each table is in the column of its
+    name, which is null for the others."""
+    options = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return reduce(DataFrame.unionByName, [
+        spark.readStream.schema(RAW_SCHEMAS[name]).options(**options).parquet(sources[name]).select("order_id", *[
+            (F.struct(*RAW_SCHEMAS[t].names) if t == name else F.lit(None).cast(RAW_SCHEMAS[t])).alias(t) for t in ORDER_TABLES])
+        for name in ORDER_TABLES])
+
+
+def order_state(rows: DataFrame) -> DataFrame:
+    """What the master needs of each order, from any number of its rows in any sequence."""
+    line = F.when(F.col("order_lines").isNotNull(), F.struct(*[f"order_lines.{c}" for c in LINE_COLUMNS]))
+    return rows.groupBy("order_id").agg(
+        F.max("shop_orders").alias("order"),  # copies of one row
+        F.collect_set(line).alias("lines"),
+        F.count("order_payments").alias("payment_row_count"), money_sum("order_payments.payment_value").alias("total_payment_value"),
+        F.collect_set("order_payments.payment_type").alias("payment_types"),
+        F.max("order_payments.payment_installments").alias("max_installments"),
+        F.count("order_reviews").alias("review_count"), F.count("order_reviews.review_score").alias("scores"),
+        F.sum("order_reviews.review_score").alias("score_sum"))
 
 
 class MasterRefresh:
-    """Streaming refresh of the master into ``target`` (raw store + change log)."""
+    """Streaming refresh of the master under ``target``."""
 
     def __init__(self, spark: SparkSession, target: str, customers: DataFrame,
                  products: DataFrame, category_names: DataFrame):
         self.spark = spark
-        self.raw_path = os.path.join(target, "raw")
-        self.master_path = os.path.join(target, "master")
+        self.log = ChangeLog(spark, os.path.join(target, "master"))
         self.customers = customers
         self.categories = clean_product_categories(products, category_names)
 
-    def _stored(self, name: str, touched: DataFrame) -> DataFrame:
-        path = os.path.join(self.raw_path, name)
-        stored_schema = StructType(RAW_SCHEMAS[name].fields + [
-            StructField("batch_id", LongType()), StructField("bucket", IntegerType())])
-        rows = self.spark.read.schema(stored_schema).parquet(path)
-        keyed = touched.select("order_id", _bucket().alias("bucket"))
-        return rows.join(keyed, ["order_id", "bucket"], "left_semi") \
-            .select(*RAW_SCHEMAS[name].fieldNames())
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for name in ORDER_TABLES:
-            rows = batch.filter(F.col(f"t_{name}").isNotNull()).select(f"t_{name}.*")
-            (rows.withColumn("bucket", _bucket())
-             .write.mode("overwrite").partitionBy("bucket")
-             .parquet(os.path.join(self.raw_path, name, f"batch_id={batch_id}")))
-        touched = batch.select("order_id").distinct().checkpoint(eager=True)
-        batch.unpersist()
-        stored = {name: self._stored(name, touched) for name in ORDER_TABLES}
-        reviews = clean_order_reviews(stored["order_reviews"])
-        payments = clean_order_payments(stored["order_payments"])
-        items = clean_order_items(unique_order_lines(stored["order_lines"]), self.categories)
-        rows = assemble_master(stored["shop_orders"], self.customers, reviews, payments, items)
-        write_version(rows, self.master_path, batch_id)
+    def assembled(self, states: DataFrame) -> DataFrame:
+        """Master rows of the orders whose own row has arrived."""
+        states = states.filter(F.col("order").isNotNull())
+        lines = states.select(F.explode("lines").alias("line")).select("line.*")
+        payments = states.filter("payment_row_count > 0").select(
+            "order_id", "total_payment_value", "payment_row_count", F.size("payment_types").cast("long").alias("payment_type_count"),
+            "max_installments")
+        reviews = states.filter("review_count > 0").select(
+            "order_id", r2_ratio("score_sum", "scores").alias("avg_review_score"), "review_count")
+        return assemble_master(states.select("order.*"), self.customers, reviews, payments, clean_order_items(lines, self.categories))
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        ensure_checkpoint_dir(self.spark)
+        # Stored, as it is read several times and the state must be updated once.
+        self.log.write(self.assembled(changed.checkpoint()), batch_id)
 
     def start(self, sources: dict[str, str], checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None):
-        stream = _tagged(self.spark, sources, max_files_per_trigger)
-        writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+        states = order_state(_tagged(self.spark, sources, max_files_per_trigger))
+        writer = (states.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(self.process))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
     def current(self) -> DataFrame:
         """The current master: latest version of every order seen so far."""
-        return read_current(self.spark, self.master_path).select(*MASTER_COLUMNS)
+        return self.log.read().select(*MASTER_COLUMNS)

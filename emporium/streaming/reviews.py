@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.exact import r2_ratio
 from emporium.sources.schemas import RAW_SCHEMAS
-from emporium.streaming.changelog import read_current, write_version
+from emporium.streaming.changelog import ChangeLog
 
 
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,12 +45,12 @@ def start_review_scores(spark: SparkSession, source: str, table_path: str, check
     summary = running_review_summary(review_stream(spark, source, max_files_per_trigger))
     writer = (summary.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_version(df, table_path, batch_id)))
+              .foreachBatch(ChangeLog(spark, table_path).write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def current_review_scores(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path).select(
+    return ChangeLog(spark, table_path).read().select(
         "order_id", "avg_review_score", "review_count", "first_review_date",
         "last_review_answer_date")

@@ -11,6 +11,7 @@ from emporium import Marketplace
 from emporium.operators.master import MASTER_COLUMNS
 from emporium.sources.raw import table_path
 from emporium.sources.schemas import ORDER_TABLES
+from emporium.streaming.changelog import ChangeLog
 from emporium.streaming.master import MasterRefresh
 from emporium.streaming.reviews import current_review_scores, start_review_scores
 from tests.oracle import spark_rows
@@ -71,3 +72,19 @@ def test_master_stream_any_arrival_order(spark, small):
     got = sorted(spark_rows(refresh.current()))
     want = sorted(spark_rows(mp.master.select(*MASTER_COLUMNS)))
     assert got == want
+
+
+def test_log_is_folded_into_snapshots(spark, tmp_path):
+    log, want = ChangeLog(spark, str(tmp_path / "log"), key="k", least_rows=5, most_folders=4), {}
+    for batch in range(12):
+        changed = {k: batch for k in range(batch % 3, 2 + batch % 7)}
+        want |= changed
+        for _ in range(1 + batch % 2):  # some batches are run again
+            log.write(spark.createDataFrame([*changed.items()] or [], "k int, v int"), batch)
+        assert dict(log.read().collect()) == want
+    snapshot, changes = log._folders()
+    assert snapshot and len(changes) < 4
+    broken = tmp_path / "log" / "snapshots" / "upto=99"  # never finished
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("")
+    assert dict(log.read().collect()) == want
