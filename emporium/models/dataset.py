@@ -57,17 +57,16 @@ def assign_split(df: DataFrame, seed: int = 42, test_fraction: float = 0.2,
                    & (F.col("_through") >= F.col("_target")))
            .select(LABEL, F.col("_b").alias("_cut"),
                    (F.col("_target") - (F.col("_through") - F.col("_n"))).alias("_take")))
-    # One row per class at most: a broadcast of a two-row table.
-    marked = keyed.join(F.broadcast(cut), LABEL, "left")
-    inside = marked.filter(F.col("_b") == F.col("_cut"))
+    # In the bucket of the cut, the last test order of each class tells the others apart.
+    # Both tables have at most one row per class.
+    place = F.struct("_h", "order_id")
     rank = F.row_number().over(Window.partitionBy(LABEL).orderBy("_h", "order_id"))
-    ranked = inside.withColumn("_rk", rank).select("order_id", "_rk")
-    with_rank = marked.join(ranked, "order_id", "left")
-    is_test = (F.col("_b") < F.col("_cut")) | ((F.col("_b") == F.col("_cut"))
-                                                & (F.col("_rk") <= F.col("_take")))
-    return with_rank.withColumn(
+    last = (keyed.join(F.broadcast(cut), LABEL).filter(F.col("_b") == F.col("_cut")).withColumn("_rank", rank)
+            .filter(F.col("_rank") == F.col("_take")).select(LABEL, "_cut", place.alias("_last")))
+    is_test = (F.col("_b") < F.col("_cut")) | ((F.col("_b") == F.col("_cut")) & (place <= F.col("_last")))
+    return keyed.join(F.broadcast(last), LABEL, "left").withColumn(
         "split", F.when(F.coalesce(is_test, F.lit(False)), F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_b", "_cut", "_take", "_rk")
+    ).drop("_h", "_b", "_cut", "_last")
 
 
 def label_counts(split_set: DataFrame) -> DataFrame:

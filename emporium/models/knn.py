@@ -49,9 +49,9 @@ from emporium.models.dataset import CATEGORICAL, LABEL, NUMERIC
 from emporium.session import ensure_checkpoint_dir
 
 NEIGHBOURS = 3
-# Grid shape: blocking features, most bins per feature, donors aimed at per cell.
+# Grid shape: blocking features, and donors aimed at per cell.  The number of cells
+# grows with the donors.
 BLOCK_FEATURES = 3
-MAX_BINS = 32
 CELL_TARGET = 1000
 # Slice bounds of one cogroup task, and queries scored per numpy block.
 DONOR_SLICE = 4096
@@ -75,16 +75,14 @@ class _Grid:
 
     @classmethod
     def fit(cls, donors: DataFrame, width: int) -> "_Grid":
-        """One aggregate pass over the donors: per feature its count, distinct
-        values, range and 1/MAX_BINS quantiles, plus pairwise correlations."""
+        """Two aggregate passes over the donors: per feature its count, distinct values
+        and range, with pairwise correlations, and then the quantiles of the chosen ones."""
         val = [F.when(~F.isnan(F.col("v")[j]), F.col("v")[j]) for j in range(width)]
-        fracs = [i / MAX_BINS for i in range(1, MAX_BINS)]
         aggs = [F.count(F.lit(1)).alias("n")]
         for j in range(width):
             aggs += [F.count(val[j]).alias(f"c{j}"),
                      F.approx_count_distinct(val[j]).alias(f"d{j}"),
-                     F.min(val[j]).alias(f"lo{j}"), F.max(val[j]).alias(f"hi{j}"),
-                     F.percentile_approx(val[j], fracs, 10_000).alias(f"q{j}")]
+                     F.min(val[j]).alias(f"lo{j}"), F.max(val[j]).alias(f"hi{j}")]
         for a in range(width):
             for b in range(a + 1, width):
                 aggs.append(F.corr(val[a], val[b]).alias(f"r{a}_{b}"))
@@ -107,15 +105,13 @@ class _Grid:
                 max((corr(j, d) for d in dims), default=0.0), -st[f"c{j}"], -st[f"d{j}"], j))
             dims.append(pick)
             eligible.remove(pick)
-        bins = 1
-        if dims:
-            bins = int(round((max(n, 1) / CELL_TARGET) ** (1 / len(dims))))
-            bins = max(2, min(MAX_BINS, bins))
+        if not dims:
+            return cls([], [], [], [])
+        bins = max(2, round((n / CELL_TARGET) ** (1 / len(dims))))
+        quantiles = donors.agg(*[F.percentile_approx(val[j], [i / bins for i in range(1, bins)], max(10_000, 20 * bins)) for j in dims]).first()
         edges, lows, highs = [], [], []
-        for j in dims:
-            qs = st[f"q{j}"]
-            picks = [qs[round(i * MAX_BINS / bins) - 1] for i in range(1, bins)]
-            edges.append(sorted(set(float(x) for x in picks)))
+        for j, found in zip(dims, quantiles):
+            edges.append(sorted(set(map(float, found))))
             lows.append(float(st[f"lo{j}"]))
             highs.append(float(st[f"hi{j}"]))
         return cls(dims, edges, lows, highs)
@@ -133,10 +129,8 @@ class _Grid:
 
     def bin_of(self, k: int):
         x = F.col("v")[self.dims[k]]
-        idx = F.lit(0)
-        for e in self.edges[k]:
-            idx = idx + (x >= F.lit(e)).cast("int")
-        return F.when(F.isnan(x), F.lit(-1)).otherwise(idx)
+        passed = F.filter(F.array(*map(F.lit, self.edges[k])), lambda e: e <= x)
+        return F.when(F.isnan(x), F.lit(-1)).otherwise(F.size(passed))
 
     def pattern(self):
         """Bit k set where the row has blocking feature k."""
@@ -145,13 +139,12 @@ class _Grid:
             bits = bits + F.when(~F.isnan(F.col("v")[j]), F.lit(1 << k)).otherwise(F.lit(0))
         return bits
 
-    @staticmethod
-    def cell_key(bins, pattern):
+    def cell_key(self, bins, pattern):
         """Cell id from the query pattern and one bin per blocking feature
         (-1: the donor lacks it; -2: the pattern lacks it)."""
         key = pattern.cast("long")
         for b in bins:
-            key = key * F.lit(MAX_BINS + 3).cast("long") + (b + 2).cast("long")
+            key = key * F.lit(max(map(len, self.edges)) + 3).cast("long") + (b + 2).cast("long")
         return key
 
     def intervals(self, k: int):

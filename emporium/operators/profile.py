@@ -99,27 +99,16 @@ def column_profile(df: DataFrame) -> DataFrame:
             .orderBy("position").drop("position"))
 
 
-def approx_column_cardinality(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct non-null values (HyperLogLog++, relative standard
-    deviation ``rsd``, so 95 % of estimates lie within about 2 * rsd) and
-    exact null count of every column.
-
-    Rows are unpivoted into (column, 64-bit hash of the value) pairs and one
-    sketch is kept per column group; each task merges its own sketches before
-    the shuffle, so the shuffle carries one sketch per column per task.  Null
-    counts come from one narrow aggregate."""
-    names = df.columns
-    hashed = df.select(F.explode(F.array(*[
-        F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("pos"), F.xxhash64(F.col(c)).alias("h")))
-        for i, c in enumerate(names)])).alias("p")).filter(F.col("p").isNotNull()).select("p.*")
-    sketches = hashed.groupBy("pos").agg(F.approx_count_distinct("h", rsd).alias("distinct_values"))
-    nulls = df.agg(*[(F.count(F.lit(1)) - F.count(c)).alias(f"n{i}") for i, c in enumerate(names)])
-    null_rows = nulls.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"))
-        for i, c in enumerate(names)])).alias("r")).select("r.*")
-    return (null_rows.join(sketches, "pos", "left")
-            .select("pos", "column_name", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-                    "null_count").orderBy("pos").drop("pos"))
+def approx_column_cardinality(df: DataFrame) -> DataFrame:
+    """Approximate distinct non-null values and exact null count of every column.
+
+    One pass keeps a HyperLogLog sketch of 2^13 registers per column: estimates lie within
+    2.5 % in 95 of 100 cases.  Each task sends one sketch per column."""
+    found = df.agg(*[F.struct(
+        F.lit(c).alias("column_name"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), F.lit(13))), F.lit(0)).alias("distinct_values"),
+        (F.count("*") - F.count(c)).alias("null_count")).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    return found.select(F.inline(F.array(*found.columns)))
 
 
 def orders_master_profile(mp) -> DataFrame:
@@ -129,6 +118,5 @@ def orders_master_profile(mp) -> DataFrame:
 
 
 def orders_master_cardinality(mp) -> DataFrame:
-    """Approximate distinct counts of the order master's columns (two passes,
-    so from its stored rows)."""
-    return approx_column_cardinality(mp.settled_master)
+    """Approximate distinct counts of the order master's columns."""
+    return approx_column_cardinality(mp.master)
