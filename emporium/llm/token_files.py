@@ -29,24 +29,32 @@ from emporium.llm.tokenize import WordTokenizer
 MAGIC = b"RANKSVB1"
 # Byte counts of the four numbers that each control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
+BLOCK = 1 << 18  # numbers worked on at once, a multiple of 4
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
 def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Control bytes and data bytes of unsigned 32-bit numbers."""
-    n = numbers.astype("<u4")
-    length = 1 + (n > 0xFF).astype(np.uint8) + (n > 0xFFFF) + (n > 0xFFFFFF)
-    codes = np.zeros((-(-len(n) // 4), 4), np.uint8)
-    codes.ravel()[:len(n)] = length - 1
-    control = codes @ np.array([1, 4, 16, 64], np.uint8)
-    return control, n.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
+    controls, parts = [np.zeros(0, np.uint8)], [np.zeros(0, np.uint8)]
+    for at in range(0, len(numbers), BLOCK):
+        n = numbers[at:at + BLOCK].astype("<u4")
+        length = 1 + (n > 0xFF).astype(np.uint8) + (n > 0xFFFF) + (n > 0xFFFFFF)
+        codes = np.zeros((-(-len(n) // 4), 4), np.uint8)
+        codes.ravel()[:len(n)] = length - 1
+        controls.append(codes @ np.array([1, 4, 16, 64], np.uint8))
+        parts.append(n.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]])
+    return np.concatenate(controls), np.concatenate(parts)
 
 
 def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The numbers behind ``pack``."""
-    length = LENGTHS[control].ravel()[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[np.arange(4) < length[:, None]] = data
+    out, read = np.zeros((count, 4), np.uint8), 0
+    for at in range(0, count, BLOCK):
+        part = out[at:at + BLOCK]
+        length = LENGTHS[control[at // 4:(at + BLOCK) // 4]].ravel()[:len(part)]
+        size = int(length.sum())
+        part[np.arange(4) < length[:, None]] = data[read:read + size]
+        read += size
     return out.view("<u4").ravel()
 
 
@@ -60,7 +68,7 @@ def token_table(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _TOKENIZERS:
             _TOKENIZERS[key] = WordTokenizer(shared.value)
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", 1 << 20):
             ids, counts = _TOKENIZERS[key].encode(batch.column("text"))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype(width)

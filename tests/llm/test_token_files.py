@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from emporium.llm.token_files import pack, tokenized, unpack
+from emporium.llm.token_files import BLOCK, pack, tokenized, unpack
 from emporium.llm.tokenize import WordTokenizer
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -23,6 +23,11 @@ def test_numbers_round_trip():
         assert list(unpack(control, data, k)) == list(n[:k])
 
 
+def test_many_numbers_round_trip():
+    n = np.random.default_rng(1).integers(0, 2**32, 2 * BLOCK + 3, np.uint32) >> np.arange(2 * BLOCK + 3, dtype=np.uint32) % 32
+    assert np.array_equal(unpack(*pack(n), len(n)), n)
+
+
 def test_parts_encode_like_whole_texts():
     ids, counts = WordTokenizer(open(FILE).read()).encode(pa.array(TEXTS))
     want = [Tokenizer.from_file(FILE).encode(t or "", add_special_tokens=False).ids for t in TEXTS]
