@@ -43,3 +43,19 @@ def with_group(rows: DataFrame, groups: DataFrame, keys: list[str], size: str =
     large = F.broadcast(groups.filter(F.col(size) * 4096 > total))
     others = rows.join(large.select(keys), keys, "left_anti").join(groups.filter(F.col(size) * 4096 <= total), keys)
     return rows.join(large, keys).unionByName(others)
+
+
+def perhaps_among(rows: DataFrame, key: str, wanted: DataFrame, name: str, bits: int = 26) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a 64-bit hash, is not in column
+    ``name`` of ``wanted``; none that is there gets lost.
+
+    The wanted hashes mark places in a bitmap of 2^``bits`` bits, which is sent to the rows
+    whatever their number.  It spares a later join the shuffle of rows that can't match."""
+    place = F.col("_place")
+    marked = (wanted.select(F.pmod(name, F.lit(1 << bits)).alias("_place"))
+              .groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_place", F.pmod(key, F.lit(1 << bits)))
+            .join(F.broadcast(marked), F.bitmap_bucket_number(place) == F.col("_bucket"))
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns))

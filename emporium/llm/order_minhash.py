@@ -1,23 +1,22 @@
 """Find near copies by order MinHash.
 
-Texts are runs of five words, labelled by occurrence.  A sketch keeps the few runs
-with the smallest hashes in the order in which the text has them, so it is likely
-to agree between texts that differ by few edits, and unlikely between texts that
-only share phrases or hold them in another order.  Texts with an equal sketch are
-candidates; an alignment within a band decides: runs that both texts hold in the
-same order, as a share of all runs of the two.  In short texts one run more or less
-changes most sketches, so these get further ones that similar texts always share.
+A sketch keeps the few pairs of neighbouring words with the smallest hashes, repeats
+told apart, in the order in which the text has them.  So it is likely to agree between
+texts that differ by few edits, and unlikely between texts that only share phrases or
+hold them in another order.  Texts with an equal sketch are candidates; an alignment
+within a band decides: words that both texts hold in the same order, as a share of all
+words of the two.  In short texts one word more or less changes most sketches, so these
+get further ones that similar texts always share.
 
 Exact copies are joined first and count as one text.  In a group of candidates
 every text is compared with the most connected one, its leader, which also tells the
-runs that only one of the two holds.  For texts that this leaves in other classes,
-those few runs are enough to find which other members they resemble; no text is read
+words that only one of the two holds.  For texts that this leaves in other classes,
+those few words are enough to find which other members they resemble; no text is read
 again but for the pairs found.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
@@ -29,14 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.arrow import bounded
-from emporium.llm.common import staged, text_of
+from emporium.llm.common import perhaps_among, staged, text_of
 from emporium.llm.components import components
 from emporium.llm.words import mix, numbered, shingles, word_hashes
 
 
-def runs_of_words(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrence-labelled hashes of the runs of ``k`` words of all texts."""
-    runs, cuts = shingles(*word_hashes(texts), k)
+def _numbered_runs(words: np.ndarray, cuts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``k`` words of all texts, repeats told apart."""
+    runs, cuts = shingles(words, cuts, k)
     return numbered(runs, cuts), cuts
 
 
@@ -61,17 +60,17 @@ def _choices(count: int, depth: int) -> np.ndarray:
     return np.array(list(combinations(range(count), depth)))
 
 
-def sure_sketches(runs: np.ndarray, least: float, depth: int = 4) -> np.ndarray:
+def sure_sketches(words: np.ndarray, least: float, depth: int = 4) -> np.ndarray:
     """Sketches of one text, of which any text with a similarity of ``least`` has one, too.
 
-    Of the runs shared in order, the ``depth`` with the smallest hashes are among the
-    first of either text, as few other runs can come before them.  Every choice of
-    ``depth`` of these first runs is a sketch.  Where texts share fewer runs, so many
-    are chosen as the shorter of the two must share."""
+    Of the words shared, the ``depth`` with the smallest hashes are among the first of
+    either text, as few other words can come before them.  Every choice of ``depth`` of
+    these first words is a sketch, whatever their order in the text.  Where texts share
+    fewer words, so many are chosen as the shorter of the two must share."""
     must = lambda size: max(1, ceil(least * size - 1e-9))
-    shared, order, found = must(len(runs)), np.argsort(runs), []
+    shared, order, found = must(len(words)), np.argsort(words), []
     for size in range(min(depth, must(shared)), min(depth, shared) + 1):
-        first = runs[np.sort(order[:len(runs) - shared + size])]
+        first = words[order[:len(words) - shared + size]]
         chosen = first[_choices(len(first), size)]
         total = np.full(len(chosen), size, np.uint64)
         for place in range(size):
@@ -80,36 +79,51 @@ def sure_sketches(runs: np.ndarray, least: float, depth: int = 4) -> np.ndarray:
     return np.concatenate(found)
 
 
+def aligned(a: list[int], b: list[int], band: int) -> int:
+    """The most words of ``a`` that ``b`` holds in the same order, at most about ``band``
+    places apart.
+
+    A bit for each word of ``a`` within the band says whether the alignment grows there;
+    one addition brings all of them up to date with the next word of ``b``."""
+    low = high = state = count = 0
+    step = max(band, 64)
+    for start in range(0, len(b), step):
+        begin, end = min(max(start - band, 0), len(a)), min(start + step + band, len(a))
+        passed = begin - low
+        count += passed - (state & ((1 << passed) - 1)).bit_count()
+        full = (1 << (end - begin)) - 1
+        state = state >> passed | full ^ ((1 << (high - begin)) - 1)
+        low, high, places = begin, end, {}
+        for i, word in enumerate(a[begin:end]):
+            places[word] = places.get(word, 0) | 1 << i
+        for word in b[start:start + step]:
+            if word in places:
+                met = state & places[word]
+                state = (state + met | state - met) & full
+    return count + high - low - state.bit_count()
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Shared runs in equal order over all runs of two texts; 0 where the texts
-    can't reach ``least``.  Such texts differ by so few runs that places beyond a
-    band never align."""
+    """Words aligned over all words of two texts; 0 where the texts can't reach
+    ``least``.  Such texts differ by so few words that places beyond a band never align."""
     if min(len(a), len(b)) < least * max(len(a), len(b)) - 1e-9 or not len(a):
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (len(a) + len(b)) * (1 - least) / (1 + least) + 1e-9
-    order = np.argsort(at_a)
-    at_a, at_b = at_a[order], at_b[order]
-    at_b = at_b[np.abs(at_a - at_b) <= band]
-    aligned = len(at_b)
-    if np.any(at_b[1:] < at_b[:-1]):
-        tails: list[int] = []
-        for place in at_b.tolist():
-            i = bisect_left(tails, place)
-            tails[i:i + 1] = [place]
-        aligned = len(tails)
-    return aligned / (len(a) + len(b) - aligned)
-
-
-def _sketched(texts: DataFrame, k: int, count: int, depth: int, least: float, short: int) -> DataFrame:
-    def all_sketches(runs: np.ndarray) -> np.ndarray:
-        found = sketches(runs, count, depth)
-        return np.concatenate([found, sure_sketches(runs, least)]) if len(runs) <= short else found
+    band = int((len(a) + len(b)) * (1 - least) / (1 + least) + 1e-9) + 1
+    found = aligned(a.tolist(), b.tolist(), band)
+    return found / (len(a) + len(b) - found)
 
+
+def _sketched(texts: DataFrame, count: int, depth: int, least: float, short: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 1 << 20):
-            runs, cuts = runs_of_words(batch.column("text"), k)
-            found = [all_sketches(runs[a:b]).view(np.int64) if a < b else None for a, b in zip(cuts, cuts[1:])]
+        for batch in bounded(batches, "text", 1 << 18):
+            words, cuts = word_hashes(batch.column("text"))
+            pairs, ends = _numbered_runs(words, cuts, 2)
+            words = numbered(words, cuts)
+            found = []
+            for a, b, x, y in zip(cuts, cuts[1:], ends, ends[1:]):
+                own = [sketches(pairs[x:y], count, depth)] if y - x >= depth else []
+                own += [sure_sketches(words[a:b], least)] if 0 < b - a <= short else []
+                found.append(np.concatenate(own).view(np.int64) if own else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("content"), pa.array(found, pa.list_(pa.int64()))],
                 ["doc_id", "content", "sketches"])
@@ -117,40 +131,37 @@ def _sketched(texts: DataFrame, k: int, count: int, depth: int, least: float, sh
     return texts.mapInArrow(sketch, "doc_id long, content binary, sketches array<long>")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, k: int, least: float) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the number of ``runs`` of ``a``, their ``likeness``
-    and the runs that only one of them holds (``apart``)."""
+def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the number of ``words`` of ``a``, their ``likeness``
+    and the words that only one of them holds (``apart``)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 1 << 20):
-            (one, cut), (two, end) = (runs_of_words(batch.column(c), k) for c in ("text", "other"))
-            both = [(one[cut[i]:cut[i + 1]], two[end[i]:end[i + 1]]) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("a"), batch.column("b"), pa.array(np.diff(cut)),
-                pa.array([similarity(x, y, least) for x, y in both], pa.float64()),
-                pa.array([np.setxor1d(x, y, assume_unique=True).view(np.int64) for x, y in both], pa.list_(pa.int64()))],
-                ["a", "b", "runs", "likeness", "apart"])
+        for batch in bounded(batches, "text", 1 << 18):
+            (one, cut), (two, end) = (word_hashes(batch.column(c)) for c in ("text", "other"))
+            likeness = [similarity(one[cut[i]:cut[i + 1]], two[end[i]:end[i + 1]], least) for i in range(batch.num_rows)]
+            one, two = numbered(one, cut), numbered(two, end)
+            apart = [np.setxor1d(one[cut[i]:cut[i + 1]], two[end[i]:end[i + 1]], assume_unique=True).view(np.int64) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(np.diff(cut)), pa.array(likeness, pa.float64()), pa.array(apart, pa.list_(pa.int64()))],
+                ["a", "b", "words", "likeness", "apart"])
 
     other = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
     return (pairs.join(other, "b").join(texts.select(F.col("node").alias("a"), "text"), "a")
-            .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, runs long, likeness double, apart array<long>"))
+            .select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, words long, likeness double, apart array<long>"))
 
 
-def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int = 40, depth: int = 6,
-                short: int = 24) -> DataFrame:
+def near_copies(docs: DataFrame, *, least: float = 0.8, count: int = 40, depth: int = 4, short: int = 24) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``content`` (hash of the text), ``class_id``
     (the smallest ``doc_id`` of its class), ``links`` (other distinct texts found
     similar) and ``kept``, true for one text of the class.
 
-    Texts are similar where at least ``least`` of all runs of ``k`` words are shared
-    in order; a class joins all that similar texts connect.  Words are compared in
-    lower case, without punctuation.  A text of fewer than ``k`` words has one run.
-    Null texts are empty, and texts without a word only equal exact copies.  Rows with
-    a null ``doc_id`` take part, and the class of such rows alone has a null id.
-    With 40 sketches of 6 runs, a pair at 0.8 is missed in about 5 of a million if long,
-    and in up to 5 of 100,000 if one text has just over ``short`` runs.  Two texts of at
-    most ``short`` runs are never missed."""
+    Texts are similar where at least ``least`` of all their words are shared in order; a
+    class joins all that similar texts connect.  Words are compared in lower case, without
+    punctuation.  Null texts are empty, and texts without a word only equal exact copies.
+    Rows with a null ``doc_id`` take part, and the class of such rows alone has a null id.
+    Two texts of at most ``short`` words are never missed.  Of long pairs at 0.8 with
+    single words changed, about 4 of 10,000 share none of 40 sketches of 4 pairs."""
     texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5(text_of())).alias("content"), text_of().alias("text"))
-    known = staged(_sketched(texts, k, count, depth, least, short), "sketches")
+    known = staged(_sketched(texts, count, depth, least, short), "sketches")
     nodes = staged(known.groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
         .withColumn("node", F.xxhash64("content")), "texts")
@@ -164,13 +175,13 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int =
                    .select(F.col("node").alias("a"), "b").distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "wanted")
     # One row per text that is to be compared, however many copies it has.
-    own = staged(texts.select(F.xxhash64("content").alias("node"), "text").join(
+    own = staged(perhaps_among(texts.select(F.xxhash64("content").alias("node"), "text"), "node", wanted, "wanted").join(
         wanted, F.col("node") == F.col("wanted"), "left_semi").dropDuplicates(["node"]), "compared-texts")
-    found = staged(_compared(pairs, own, k, least), "likeness")
+    found = staged(_compared(pairs, own, least), "likeness")
     first = staged(components(found.filter(F.col("likeness") >= least)), "classes")
 
     rest = staged(_left_over(found, first, least), "pairs")
-    links = staged(found.unionByName(_compared(rest, own, k, least)).filter(F.col("likeness") >= least)
+    links = staged(found.unionByName(_compared(rest, own, least)).filter(F.col("likeness") >= least)
                    .select("a", "b").distinct(), "links-found")
     classes = components(links)
     degrees = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("links"))
@@ -184,17 +195,17 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, k: int = 5, count: int =
 
 def _left_over(found: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """Pairs that the comparison with leaders leaves open: texts outside their leader's
-    class, with texts of other classes under the same leader that share enough runs.
+    class, with texts of other classes under the same leader that share enough words.
 
-    Two texts differ in the runs in which just one of them differs from the leader.
-    At most ``(1 - least) / (1 + least)`` of the runs of both may do so."""
+    Two texts differ in the words in which just one of them differs from the leader.
+    At most ``(1 - least) / (1 + least)`` of the words of both may do so."""
     label = classes.select(F.col("node").alias("n"), "root")
     placed = staged(
         found.join(label, F.col("a") == F.col("n"), "left").withColumn("class", F.coalesce("root", "a")).drop("n", "root")
         .join(label, F.col("b") == F.col("n"), "left").withColumn("main", F.coalesce("root", "b"))
-        .select("a", "b", "runs", "apart", F.size("apart").alias("n_apart"), "class", (F.col("class") != F.col("main")).alias("outside")), "placed")
+        .select("a", "b", "words", "apart", F.size("apart").alias("n_apart"), "class", (F.col("class") != F.col("main")).alias("outside")), "placed")
     outside = placed.filter("outside").select(*[F.col(c).alias(f"o_{c}") for c in placed.columns])
-    most = (F.col("runs") + F.col("o_runs")) * ((1 - least) / (1 + least)) + 1e-6
+    most = (F.col("words") + F.col("o_words")) * ((1 - least) / (1 + least)) + 1e-6
     differ = F.col("n_apart") + F.col("o_n_apart") - 2 * F.size(F.array_intersect("apart", "o_apart"))
     return (outside.join(placed, (F.col("o_b") == F.col("b")) & (F.col("o_class") != F.col("class"))
                          & (~F.col("outside") | (F.col("o_a") < F.col("a")))

@@ -13,7 +13,7 @@ from emporium.llm.components import components
 from emporium.llm.decontaminate import find_items
 from emporium.llm.importance import kth_highest, resample
 from emporium.llm.line_rules import judge_documents
-from emporium.llm.order_minhash import near_copies
+from emporium.llm.order_minhash import near_copies, similarity
 
 DOCS = "doc_id long, text string, source string, row string, content string"
 WORDS = ["w%da%d" % (i, i * 7) for i in range(400)]
@@ -37,36 +37,73 @@ def likeness(a, b):
     return len(a & b) / len(a | b) if a | b else 0.0
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def in_order(a, b):
+    """Share of all words of two texts that both hold in the same order."""
+    if not a or not b:
+        return 0.0
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(last[j] + 1 if x == y else max(last[j + 1], row[j]))
+    return row[-1] / (len(a) + len(b) - row[-1])
+
+
+def edited(rng, words, edits):
+    """The words after some were replaced, dropped, added or doubled."""
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at:at + 1] = rng.choice([[rng.choice(WORDS)], [], [words[at], rng.choice(WORDS)], [words[at], rng.choice(words)]])
+        words = words or ["left"]
+    return words
+
+
+def classes_of(texts):
+    words, root = [words_of(t) for t in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        least, most = sorted((len(words[a]), len(words[b])))
+        shared = sum((Counter(words[a]) & Counter(words[b])).values())
+        if (texts[a] or "") == (texts[b] or "") or shared and shared / (least + most - shared) >= 0.8 and in_order(words[a], words[b]) >= 0.8:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    return root
+
+
+def test_aligned_words():
+    rng = random.Random(10)
+    for _ in range(300):
+        a = rng.choices(range(rng.randint(2, 40)), k=rng.randint(1, 300))
+        b = edited(rng, a, rng.randint(0, 20))
+        want = in_order(a, b)
+        got = similarity(*(np.array([hash(x) % 2**63 for x in t], np.uint64) for t in (a, b)), 0.8)
+        assert got == want or want < 0.8 and got < 0.8
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(7)
     texts = [None, "", "  ", "one", "one", "One!", "a b c d", "x " * 3000]
-    for _ in range(40):
+    for _ in range(30):
         words = prose(rng, rng.choice([8, 60, 300])).split()
-        for edits in (0, 0, 1, 2, 5, 12):
-            copy = list(words)
-            for _ in range(edits):
-                copy[rng.randrange(len(copy))] = rng.choice(WORDS)
-            texts.append(" ".join(copy))
-    sets, root = [runs(t) for t in texts], list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if (texts[a] or "") == (texts[b] or "") or likeness(sets[a], sets[b]) >= 0.8:
-            low, high = sorted((root[a], root[b]))
-            root = [low if r == high else r for r in root]
+        texts += [" ".join(edited(rng, words, len(words) * share // 100)) for share in (0, 0, 1, 4, 9, 30)]
+    root = classes_of(texts)
     got = near_copies(table(spark, texts)).collect()
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(root))
     assert sorted(r.doc_id for r in got if r.kept) == sorted(set(root))
 
 
-def test_short_near_copies_may_differ_in_length(spark):
-    rng, texts, want = random.Random(12), [], {}
-    for n in [*range(5, 29)] * 4:
-        for cut in (slice(-1), slice(1, None), slice(1, -1)):
-            words = rng.sample(WORDS, n)
-            pair = [" ".join(words), " ".join(words[cut])]
-            want[len(texts) + 1] = len(texts) + (likeness(*map(runs, pair)) < 0.8)
-            texts += pair
+def test_short_near_copies_are_never_missed(spark):
+    rng, texts = random.Random(12), []
+    for n in [*range(1, 25)] * 4:
+        words = rng.choices(WORDS[:50], k=n)
+        texts += [" ".join(words)] + [" ".join(edited(rng, words, e)) for e in (1, 1, 1 + n // 10)]
     got = {r.doc_id: r.class_id for r in near_copies(table(spark, texts)).collect()}
-    assert {i: got[i] for i in want} == want
+    assert got == dict(enumerate(classes_of(texts)))
 
 
 def test_components_join_long_chains(spark):
