@@ -50,7 +50,8 @@ def perhaps_among(rows: DataFrame, key: str, wanted: DataFrame, name: str, bits:
     ``name`` of ``wanted``; none that is there gets lost.
 
     The wanted hashes mark places in a bitmap of 2^``bits`` bits, which is sent to the rows
-    whatever their number.  It spares a later join the shuffle of rows that can't match."""
+    whatever their number.  It spares a later join the shuffle of rows that can't match.
+    Let that be an inner join: Spark moves a semi join ahead of this filter."""
     place = F.col("_place")
     marked = (wanted.select(F.pmod(name, F.lit(1 << bits)).alias("_place"))
               .groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap")))

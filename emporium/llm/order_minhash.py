@@ -166,8 +166,8 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, count: int = 40, depth:
         F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
         .withColumn("node", F.xxhash64("content")), "texts")
     entries = nodes.select("node", F.explode("sketches").alias("value"))
-    shared = entries.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1")
-    members = staged(entries.join(shared, "value"), "candidates")
+    shared = staged(entries.groupBy("value").agg(F.count("*").alias("size")).filter("size > 1"), "shared-sketches")
+    members = staged(perhaps_among(entries, "value", shared, "value").join(shared, "value"), "candidates")
     centre = members.groupBy("node").agg(F.sum("size").alias("degree"))
     leaders = members.join(centre, "node").groupBy("value").agg(
         F.max(F.struct("degree", "node")).alias("leader")).select("value", F.col("leader.node").alias("b"))
@@ -176,7 +176,7 @@ def near_copies(docs: DataFrame, *, least: float = 0.8, count: int = 40, depth:
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "wanted")
     # One row per text that is to be compared, however many copies it has.
     own = staged(perhaps_among(texts.select(F.xxhash64("content").alias("node"), "text"), "node", wanted, "wanted").join(
-        wanted, F.col("node") == F.col("wanted"), "left_semi").dropDuplicates(["node"]), "compared-texts")
+        wanted, F.col("node") == F.col("wanted")).dropDuplicates(["node"]).select("node", "text"), "compared-texts")
     found = staged(_compared(pairs, own, least), "likeness")
     first = staged(components(found.filter(F.col("likeness") >= least)), "classes")
 
