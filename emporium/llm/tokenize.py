@@ -21,7 +21,7 @@ from emporium.llm.arrow import ranges
 # Spark gives every core a task of its own; threads of the tokenizer would only add memory.
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-REMEMBERED = 600_000  # parts; the memory is emptied beyond it, which only costs time
+REMEMBERED = 1_000_000  # parts; the memory is emptied beyond it, which only costs time
 
 
 class WordTokenizer:
@@ -35,7 +35,7 @@ class WordTokenizer:
         new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, parts
-        for some in batched(new, 500):  # encodings are much larger than their ids
+        for some in batched(new, 10_000):  # encodings are much larger than their ids
             found = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
             self.known.update((p, array("I", e.ids).tobytes()) for p, e in zip(some, found))
         return [self.known[p] for p in parts]
