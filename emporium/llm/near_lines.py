@@ -1,17 +1,20 @@
 """Find lines that repeat earlier ones, but for a few edits, by a segment join.
 
-A line with up to two edits still holds one of three equal segments of its twin
-unchanged, and near its old place.  The segments of every distinct line are indexed
-by line length and place, each line probes the index with the substrings that could
-match, and an edit distance within a narrow band decides about each pair found.  The
-band's cells of a column fit into the bits of one number."""
+Lines are compared word by word.  A line with up to ``e`` edits still holds one of
+``e`` + 1 equal segments of its twin unchanged, and near its old place, so each line
+looks for the runs of words that could be such a segment of a line of nearly its length.
+Lines that share a run are compared with the earliest of them first; only those that do
+not resemble it are compared with the others.  An edit distance within a narrow band
+decides.  The band's cells of a column fit into the bits of one number."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import WORD, staged, text_of
+from emporium.llm.common import WORD, perhaps_among, staged, text_of
+
+MOST_EDITS = 8
 
 
 def _bound(value: Column, use) -> Column:
@@ -26,15 +29,14 @@ def _bits(value: Column, low: Column, band: int) -> Column:
 
 
 def edit_distance(a: Column, b: Column, band: int) -> Column:
-    """Edit distance of two strings whose lengths differ by at most ``band``; a result
+    """Edit distance of two arrays whose sizes differ by at most ``band``; a result
     above ``band`` only says that the distance is above it, too.
 
-    For each character of ``b``, bits tell which cells of the band grow or shrink
+    For each element of ``b``, bits tell which cells of the band grow or shrink
     against the cell above them; the score follows the band's lower edge."""
     full = (1 << (2 * band + 1)) - 1
-    first, second = (F.regexp_extract_all(x, F.lit("(?s)."), F.lit(0)) for x in (a, b))
-    matches = _bound(first, lambda letters: F.transform(second, lambda c, j: sum((
-        F.when(F.get(letters, j + (r - band)) == c, 1 << r).otherwise(0) for r in range(2 * band + 1)), F.lit(0))))
+    matches = F.transform(b, lambda c, j: sum((
+        F.when(F.get(a, j + (r - band)) == c, 1 << r).otherwise(0) for r in range(2 * band + 1)), F.lit(0)))
 
     def column(s: Column, m: Column) -> Column:
         up, down = s["up"], s["down"]
@@ -51,58 +53,119 @@ def edit_distance(a: Column, b: Column, band: int) -> Column:
                         (s["score"] + F.when(s["flat"] >= 1 << (2 * band), 0).otherwise(1)).alias("score"))
 
     start = F.struct(F.lit(full - (1 << band) + 1).alias("up"), F.lit(0).alias("down"), F.lit(band).alias("score"))
-    low = F.length(a) - F.length(b) + band
+    low = F.size(a) - F.size(b) + band
     return F.aggregate(matches, start, step, lambda s: (
         s["score"] - _bits(s["up"], low, band) + _bits(s["down"], low, band)).cast("int"))
 
 
-def _keys(line: Column, edits: int) -> Column:
-    """What a line is indexed under and probes for: hashes of line length, segment
-    number and segment.  A twin is as long as the line or up to ``edits`` shorter."""
-    size, parts = F.length(line), edits + 1
-
-    def entry(length: Column, part: int, shift: int, probe: bool) -> Column:
-        begin, end = F.floor(length * part / parts).cast("int"), F.floor(length * (part + 1) / parts).cast("int")
-        return F.struct(F.xxhash64(length, F.lit(part), F.substring(line, begin + (1 + shift), end - begin)).alias("key"), F.lit(probe).alias("probe"))
-
-    # Edits before a segment shift it; those after it make up the rest of the
-    # difference in length.  With the leftmost unchanged segment in mind, at most
-    # ``part`` edits lie before it, and at most ``edits - part`` from it on.
-    probes = [entry(size - less, part, shift, True) for less in range(edits + 1) for part in range(parts)
-              for shift in range(-part, part + 1) if abs(less - shift) <= edits - part]
-    return F.array(*[entry(size, part, 0, False) for part in range(parts)], *probes)
-
-
-def similar_lines(lines: DataFrame, *, edits: int = 2, least_chars: int = 20) -> DataFrame:
-    """Pairs of hashes of distinct lines, ``a`` and ``b``, that are 1 to ``edits`` edits apart.
-    ``lines`` has ``line``.  Lines under ``least_chars`` characters have no twins but
-    equal lines: two edits make another word of a short one."""
-    long_ = lines.filter(F.length("line") >= least_chars).withColumn("line_no", F.xxhash64("line"))
-    entries = (long_.select("line_no", _keys(F.col("line"), edits).alias("keys")).groupBy("line_no").agg(F.first("keys").alias("keys"))
-               .select("line_no", F.explode("keys").alias("k")).select("line_no", "k.*"))
-    index = entries.filter("not probe").select("key", F.col("line_no").alias("b"))
-    pairs = staged(entries.filter("probe").join(index, "key").filter(F.col("line_no") != F.col("b"))
-                   .select(F.least("line_no", "b").alias("a"), F.greatest("line_no", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    texts = staged(long_.join(wanted, F.col("line_no") == F.col("wanted"), "left_semi").dropDuplicates(["line_no"])
-                   .select("line_no", "line"), "paired-lines")
-    both = (pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
-            .filter(F.abs(F.length("one") - F.length("two")) <= edits))
-    return both.filter(edit_distance(F.col("one"), F.col("two"), edits) <= edits).select("a", "b")
-
-
-def repeated_lines(docs: DataFrame, **settings) -> DataFrame:
+def allowed_edits(size: Column) -> Column:
+    """Edits between a line of ``size`` parts and a longer twin: one, and one more for each ten."""
+    return F.least(1 + F.floor(size / 10), F.lit(MOST_EDITS)).cast("int")
+
+
+def parts(line: Column) -> Column:
+    """Hashes of a line's words, or of its characters where it has fewer than 5 words, as
+    in scripts without spaces.  Null for lines under 20 characters and 5 words."""
+    def hashes(pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(0)), lambda x: F.xxhash64(x))
+
+    return _bound(hashes(WORD), lambda words: F.when(F.size(words) >= 5, words).when(F.length(line) >= 20, hashes("(?s).")))
+
+
+def _segments(size: Column, less: Column) -> Column:
+    """Start and size of the runs of a line of ``size`` parts that may be a segment of a
+    line with ``less`` fewer.
+
+    Edits before a segment shift it; those after it make up the rest of the difference in
+    size.  With the leftmost unchanged segment in mind, at most ``i`` edits lie before
+    segment ``i``, and at most the others from it on."""
+    def runs(shorter: Column, edits: Column) -> Column:
+        def shifted(i: Column) -> Column:
+            begin, end = (F.floor(shorter * x / (edits + 1)).cast("int") for x in (i, i + 1))
+            low, high = F.greatest(-i, less - edits + i), F.least(i, less + edits - i)
+            return F.when(low <= high, F.transform(F.sequence(low, high), lambda shift: F.struct(
+                (begin + shift).alias("start"), (end - begin).alias("size")))).otherwise(F.array())
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), shifted))
+
+    return runs(size - less, allowed_edits(size - less))
+
+
+def _keys(spark) -> DataFrame:
+    """For lines of up to 1024 parts, by their size: the runs that they are found by."""
+    sizes = spark.range(5, 1025).select(F.col("id").cast("int").alias("size"))
+    return sizes.select("size", _runs(F.col("size")).alias("runs"))
+
+
+def _runs(size: Column) -> Column:
+    lesser = F.sequence(F.lit(0), F.least(allowed_edits(size), size - 5))
+    return F.array_distinct(F.flatten(F.transform(lesser, lambda less: _segments(size, less))))
+
+
+def _close(a: str, b: str) -> Column:
+    """Whether two lines may be twins by size and by the parity of their parts: an edit
+    turns at most two of its bits."""
+    shorter = F.least(f"{a}.size", f"{b}.size")
+    return ((F.col(f"{a}.line_no") != F.col(f"{b}.line_no")) & (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= allowed_edits(shorter))
+            & (F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity"))) <= 2 * allowed_edits(shorter)))
+
+
+def _twins(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs`` of ``line_no`` and ``other`` within the edits allowed."""
+    pairs = staged(pairs.distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("line_no", "other")).alias("wanted")).distinct()
+    texts = staged(perhaps_among(lines.select("line_no", "parts"), "line_no", wanted, "wanted")
+                   .join(wanted, F.col("line_no") == F.col("wanted")).select("line_no", "parts"), "paired-lines")
+    both = pairs.join(texts.toDF("line_no", "one"), "line_no").join(texts.toDF("other", "two"), "other")
+    return staged(both.filter(edit_distance(F.col("one"), F.col("two"), MOST_EDITS) <= allowed_edits(F.least(F.size("one"), F.size("two"))))
+                  .select("line_no", "other"), "similar-lines")
+
+
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Pairs ``line_no`` and ``other`` of distinct lines that resemble each other.  Each line
+    that resembles one with a smaller ``doc_id`` (null first), or one with the same, is in a pair
+    with such a line, though not with all of them.
+
+    ``lines`` has ``line_no``, ``doc_id`` and ``line``, each line once."""
+    spark = lines.sparkSession
+    sized = lines.select("line_no", "doc_id", parts(F.col("line")).alias("parts")).filter("parts is not null").withColumn("size", F.size("parts"))
+    with_runs = (sized.filter("size < 1025").join(F.broadcast(_keys(spark)), "size")
+                 .unionByName(sized.filter("size >= 1025").withColumn("runs", _runs(F.col("size")))))
+    bit = F.expr("aggregate(parts, 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))")
+    known = staged(with_runs.select("line_no", "doc_id", "size", "parts", bit.alias("parity"), F.array_distinct(F.transform(
+        "runs", lambda r: F.xxhash64(F.slice("parts", r["start"] + 1, r["size"])))).alias("keys")), "line-keys")
+    # Most runs stand in one line only.  They are counted alone, before anything else moves.
+    shared = staged(known.select(F.explode("keys").alias("shared")).groupBy("shared").count().filter("count > 1").select("shared"), "shared-runs")
+    entries = staged(perhaps_among(known.select(F.explode("keys").alias("key"), "line_no", "doc_id", "size", "parity"), "key", shared, "shared"), "line-runs")
+    leaders = entries.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "size", "parity")).alias("b"))
+    led = _twins(entries.alias("a").join(leaders, "key").filter(_close("a", "b")).select("a.line_no", F.col("b.line_no").alias("other")), known)
+    docs = entries.select("line_no", "doc_id").distinct()
+    settled = (led.join(docs, "line_no").join(docs.toDF("other", "other_doc"), "other")
+               .filter("other_doc < doc_id or other_doc is null and doc_id is not null").select("line_no").distinct())
+    open_ = entries.join(settled, "line_no", "left_anti")
+    rest = (open_.alias("a").join(entries.alias("b"), "key").filter(_close("a", "b"))
+            .filter("b.doc_id <= a.doc_id or b.doc_id is null").select("a.line_no", F.col("b.line_no").alias("other")))
+    return led.unionByName(_twins(rest, known))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_lines`` with a word, and the places
     (from 0, among all lines) of lines that equal an earlier line (``equal``) or only
     resemble one (``similar``).  Earlier means a smaller ``doc_id``, null first, or a
-    place further up.  A null text has no lines."""
+    place further up.  A null text has no lines.
+
+    Lines resemble each other if one turns into the other by changing, adding or dropping
+    a word, and one more word for each ten of the shorter one, up to 8.  With fewer than 5
+    words and at least 20 characters, characters take the place of words; still shorter
+    lines only match equal ones."""
     texts = docs.select("doc_id", F.split(text_of(), "\n").alias("lines"))
     rows = staged(texts.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", F.transform(
         "lines", lambda s: F.when(s.rlike(WORD), F.xxhash64(s))).alias("lines")), "lines")
     places = rows.select("doc_id", "row_no", F.posexplode("lines").alias("place", "line_no")).filter("line_no is not null")
     first = places.groupBy("line_no").agg(F.min(F.struct("doc_id", "row_no", "place")).alias("first"))
-    pairs = staged(similar_lines(texts.select(F.explode("lines").alias("line")).filter(F.col("line").rlike(WORD)), **settings), "similar-lines")
-    links = pairs.union(pairs.select("b", "a")).toDF("line_no", "other")
+    lines = (texts.select("doc_id", F.explode("lines").alias("line")).filter(F.col("line").rlike(WORD))
+             .groupBy(F.xxhash64("line").alias("line_no")).agg(F.min(F.struct("doc_id", "line")).alias("first")).select("line_no", "first.*"))
+    pairs = similar_lines(lines)
+    links = pairs.union(pairs.select("other", "line_no"))
     earliest = (links.join(first.toDF("other", "other_first"), "other").groupBy("line_no")
                 .agg(F.min("other_first").alias("twin")))
     known = first.join(earliest, "line_no", "left").filter("twin < first").select("line_no", F.lit(True).alias("has_twin"))

@@ -33,27 +33,57 @@ def test_distance_within_the_band(spark):
         if abs(len(a) - len(b)) <= 2:
             rows.append((a, b))
     df = spark.createDataFrame(rows, "a string, b string")
-    for a, b, got in df.select("a", "b", edit_distance(F.col("a"), F.col("b"), 2)).collect():
+    for a, b, got in df.select("a", "b", edit_distance(*[F.regexp_extract_all(x, F.lit("(?s)."), F.lit(0)) for x in ("a", "b")], 2)).collect():
         assert min(got, 3) == min(plain_distance(a, b), 3), (a, b, got)
 
 
+def plain_parts(line):
+    words = line.split()
+    return words if len(words) >= 5 else list(line) if len(line) >= 20 else None
+
+
+def alike(a, b):
+    a, b = plain_parts(a), plain_parts(b)
+    if not a or not b:
+        return False
+    allowed = min(1 + min(len(a), len(b)) // 10, 8)
+    return abs(len(a) - len(b)) <= allowed and plain_distance(a, b) <= allowed
+
+
+def reworded(rng, words, edits):
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words) + 1)
+        words[at:at + rng.randint(0, 1)] = rng.choice([[], [rng.choice("abcdefgh") * 3]])
+    return " ".join(words)
+
+
 def test_repeated_lines_equal_all_pairs(spark):
     rng = random.Random(8)
-    base = ["".join(rng.choices("abcdefgh ", k=rng.choice([15, 21, 40, 90]))) for _ in range(25)]
-    texts = [None, "", "\n\n"] + ["\n".join(edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 3])) for _ in range(6)) for _ in range(40)]
+    chars = ["".join(rng.choices("abcdefgh", k=rng.choice([15, 21, 40, 90]))) for _ in range(10)]
+    words = [["".join(rng.choices("abcdefgh", k=2)) for _ in range(rng.choice([5, 9, 12, 31, 64, 100]))] for _ in range(20)]
+    long_ = (words[3] * 1100)[:1100]
+
+    def line():
+        if rng.random() < 0.3:
+            return edited(rng, rng.choice(chars), rng.choice([0, 1, 2, 3, 5, 9]), "abc")
+        return reworded(rng, rng.choice(words), rng.choice([0, 1, 2, 3, 4, 5, 7, 8, 9]))
+    texts = [None, "", "\n\n"] + ["\n".join(line() for _ in range(6)) for _ in range(40)]
+    texts += [" ".join(long_), reworded(rng, long_, 6), reworded(rng, long_, 30)]
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, lines string")
     seen, want = [], {}
     for i, text in enumerate(texts):
         equal, similar, n = [], [], 0
-        for place, line in enumerate((text or "").split("\n")):
-            if line.strip():
+        for place, own in enumerate((text or "").split("\n")):
+            if own.strip():
                 n += 1
-                if line in seen:
+                if own in seen:
                     equal.append(place)
-                elif len(line) >= 20 and any(len(x) >= 20 and abs(len(x) - len(line)) <= 2 and plain_distance(x, line) <= 2 for x in seen):
+                elif any(alike(x, own) for x in seen):
                     similar.append(place)
-                seen.append(line)
+                seen.append(own)
         want[i] = (n, equal, similar)
+    assert sum(len(w[2]) for w in want.values()) > 50
     got = {r.doc_id: (r.n_lines, r.equal, r.similar) for r in repeated_lines(docs).collect()}
     assert got == want
     assert repeated_lines(docs.limit(0)).count() == 0
