@@ -90,7 +90,7 @@ def _segments(size: Column, less: Column) -> Column:
     return runs(size - less, allowed_edits(size - less))
 
 
-def _keys(spark) -> DataFrame:
+def _listed_runs(spark) -> DataFrame:
     """For lines of up to 1024 parts, by their size: the runs that they are found by."""
     sizes = spark.range(5, 1025).select(F.col("id").cast("int").alias("size"))
     return sizes.select("size", _runs(F.col("size")).alias("runs"))
@@ -112,12 +112,12 @@ def _close(a: str, b: str) -> Column:
 def _twins(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``pairs`` of ``line_no`` and ``other`` within the edits allowed."""
     pairs = staged(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("line_no", "other")).alias("wanted")).distinct()
-    texts = staged(perhaps_among(lines.select("line_no", "parts"), "line_no", wanted, "wanted")
-                   .join(wanted, F.col("line_no") == F.col("wanted")).select("line_no", "parts"), "paired-lines")
+    wanted = staged(pairs.select(F.explode(F.array("line_no", "other")).alias("wanted")).distinct(), "paired-line-numbers")
+    texts = staged(perhaps_among(lines.select("line_no", "line"), "line_no", wanted, "wanted").dropDuplicates(["line_no"])
+                   .join(wanted, F.col("line_no") == F.col("wanted")).select("line_no", parts(F.col("line")).alias("parts")), "paired-lines")
     both = pairs.join(texts.toDF("line_no", "one"), "line_no").join(texts.toDF("other", "two"), "other")
     return staged(both.filter(edit_distance(F.col("one"), F.col("two"), MOST_EDITS) <= allowed_edits(F.least(F.size("one"), F.size("two"))))
-                  .select("line_no", "other"), "similar-lines")
+                  .select(pairs.columns), "similar-lines")
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -125,26 +125,23 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     that resembles one with a smaller ``doc_id`` (null first), or one with the same, is in a pair
     with such a line, though not with all of them.
 
-    ``lines`` has ``line_no``, ``doc_id`` and ``line``, each line once."""
-    spark = lines.sparkSession
+    ``lines`` has ``line_no``, ``doc_id`` and ``line``; lines may repeat."""
     sized = lines.select("line_no", "doc_id", parts(F.col("line")).alias("parts")).filter("parts is not null").withColumn("size", F.size("parts"))
-    with_runs = (sized.filter("size < 1025").join(F.broadcast(_keys(spark)), "size")
+    with_runs = (sized.filter("size < 1025").join(F.broadcast(_listed_runs(lines.sparkSession)), "size")
                  .unionByName(sized.filter("size >= 1025").withColumn("runs", _runs(F.col("size")))))
-    bit = F.expr("aggregate(parts, 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))")
-    known = staged(with_runs.select("line_no", "doc_id", "size", "parts", bit.alias("parity"), F.array_distinct(F.transform(
+    bits = F.expr("aggregate(parts, 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))")
+    known = staged(with_runs.select("line_no", "doc_id", "size", bits.alias("parity"), F.array_distinct(F.transform(
         "runs", lambda r: F.xxhash64(F.slice("parts", r["start"] + 1, r["size"])))).alias("keys")), "line-keys")
     # Most runs stand in one line only.  They are counted alone, before anything else moves.
     shared = staged(known.select(F.explode("keys").alias("shared")).groupBy("shared").count().filter("count > 1").select("shared"), "shared-runs")
-    entries = staged(perhaps_among(known.select(F.explode("keys").alias("key"), "line_no", "doc_id", "size", "parity"), "key", shared, "shared"), "line-runs")
-    leaders = entries.groupBy("key").agg(F.min(F.struct("doc_id", "line_no", "size", "parity")).alias("b"))
-    led = _twins(entries.alias("a").join(leaders, "key").filter(_close("a", "b")).select("a.line_no", F.col("b.line_no").alias("other")), known)
-    docs = entries.select("line_no", "doc_id").distinct()
-    settled = (led.join(docs, "line_no").join(docs.toDF("other", "other_doc"), "other")
-               .filter("other_doc < doc_id or other_doc is null and doc_id is not null").select("line_no").distinct())
-    open_ = entries.join(settled, "line_no", "left_anti")
-    rest = (open_.alias("a").join(entries.alias("b"), "key").filter(_close("a", "b"))
-            .filter("b.doc_id <= a.doc_id or b.doc_id is null").select("a.line_no", F.col("b.line_no").alias("other")))
-    return led.unionByName(_twins(rest, known))
+    entries = staged(perhaps_among(known.select(F.explode("keys").alias("key"), "line_no", "doc_id", "size", "parity"), "key", shared, "shared")
+                     .groupBy("key", "line_no", "size", "parity").agg(F.min(F.coalesce("doc_id", F.lit(-1 << 63))).alias("doc")), "line-runs")
+    leaders = entries.groupBy("key").agg(F.min(F.struct("doc", "line_no", "size", "parity")).alias("b"), F.count("*").alias("n")).filter("n > 1")
+    ends = [F.col("a.line_no"), F.col("b.line_no").alias("other")]
+    led = _twins(entries.alias("a").join(leaders, "key").filter(_close("a", "b")).select(*ends, F.expr("b.doc < a.doc").alias("settled")), lines)
+    open_ = entries.join(led.filter("settled").select("line_no").distinct(), "line_no", "left_anti")
+    rest = open_.alias("a").join(entries.alias("b"), "key").filter(_close("a", "b") & F.expr("b.doc <= a.doc")).select(*ends)
+    return led.drop("settled").unionByName(_twins(rest, lines))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -163,7 +160,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = rows.select("doc_id", "row_no", F.posexplode("lines").alias("place", "line_no")).filter("line_no is not null")
     first = places.groupBy("line_no").agg(F.min(F.struct("doc_id", "row_no", "place")).alias("first"))
     lines = (texts.select("doc_id", F.explode("lines").alias("line")).filter(F.col("line").rlike(WORD))
-             .groupBy(F.xxhash64("line").alias("line_no")).agg(F.min(F.struct("doc_id", "line")).alias("first")).select("line_no", "first.*"))
+             .withColumn("line_no", F.xxhash64("line")))
     pairs = similar_lines(lines)
     links = pairs.union(pairs.select("other", "line_no"))
     earliest = (links.join(first.toDF("other", "other_first"), "other").groupBy("line_no")
