@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import reduce
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from emporium.functions.exact import mean2_hundredths, mean2_money, pct2
 from emporium.operators.common import count_where, delivered_dated, is_late
@@ -108,3 +112,27 @@ FROM k GROUP BY 1"""
 
 
 DELIVERY_DISTANCE_SQL = _distance_sql()
+
+
+@F.pandas_udf(StringType())
+def _decomposed(names: pd.Series) -> pd.Series:
+    """Names with each accented letter split into letter and accent."""
+    return names.map(lambda name: unicodedata.normalize("NFD", name), na_action="ignore")
+
+
+def city_spellings(mp) -> DataFrame:
+    """Every spelling of a city in the tables of customers, sellers and postcode points, with
+    its rows and the city's most frequent spelling.
+
+    Spellings mean the same city if they agree but for case, accents and white space, and
+    their states are equal.  Rows are counted per spelling first; only distinct ones are
+    compared."""
+    rows = reduce(DataFrame.unionByName, [
+        table.select(F.col(f"{kind}_state").alias("state"), F.col(f"{kind}_city").alias("city"))
+        for table, kind in ((mp.customers, "customer"), (mp.sellers, "seller"), (mp.geo_points, "geolocation"))])
+    tidy = F.trim(F.regexp_replace("city", r"\p{IsWhite_Space}+", " "))
+    names = (rows.filter("city is not null").groupBy("state", "city").agg(F.count("*").alias("row_count")).withColumn("tidy", tidy)
+             .withColumn("place", F.struct("state", F.lower(F.regexp_replace(_decomposed("tidy"), r"\p{M}+", "")).alias("name"))))
+    usual = (names.groupBy("place", "tidy").agg(F.sum("row_count").alias("n")).groupBy("place")
+             .agg(F.min(F.struct((-F.col("n")).alias("n"), "tidy"))["tidy"].alias("standard_city")))
+    return names.join(usual, "place").select("state", "city", "row_count", "standard_city")

@@ -3,7 +3,7 @@ raw tables registered as views under their own names."""
 
 from __future__ import annotations
 
-from emporium.operators import customers, history, master, places, references, sellers
+from emporium.operators import customers, history, master, orders, places, references, risk, sellers
 from emporium.operators.analysis_sql import ANALYSIS_SQL
 from emporium.operators.quality_sql import QUALITY_SQL
 
@@ -18,4 +18,9 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_segments": customers.CUSTOMER_SEGMENTS_SQL,
     "orphan_rows": references.ORPHAN_ROWS_SQL,
     "low_review_words": customers.LOW_REVIEW_WORDS_SQL,
+    "repurchase_after_delivery": customers.REPURCHASE_SQL,
+    "also_bought": customers.ALSO_BOUGHT_SQL,
+    "payment_reconciliation": orders.PAYMENT_RECONCILIATION_SQL,
+    "daily_open_orders": orders.DAILY_OPEN_ORDERS_SQL,
+    "risk_pages": risk.RISK_PAGES_SQL,
 }

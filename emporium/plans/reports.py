@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import (checks, clean, customers, dashboard, delivery, exploration, history,
-                                places, profile, quality, revenue, sellers)
+                                orders, places, profile, quality, revenue, sellers)
 from emporium.operators import master as master_ops
 from emporium.sources.marketplace import Marketplace
 
@@ -149,6 +149,13 @@ delivery_distance_effect = over_folder(places.delivery_distance_effect)
 geo_point_quality = over_folder(places.geo_point_quality)
 customer_segments = over_folder(customers.customer_segments)
 low_review_words = over_folder(customers.low_review_words)
+repurchase_after_delivery = over_folder(customers.repurchase_after_delivery)
+also_bought = over_folder(customers.also_bought)
+city_spellings = over_folder(places.city_spellings)
+
+# -- open orders and payments ---------------------------------------------
+payment_reconciliation = over_folder(orders.payment_reconciliation)
+daily_open_orders = over_folder(orders.daily_open_orders)
 
 
 # -- low-review model study ----------------------------------------------

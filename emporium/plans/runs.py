@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import (checks, dashboard, delivery, exploration, profile, quality,
-                                references, revenue, sellers)
+                                references, revenue, risk, sellers)
 from emporium.operators.master import read_master, write_master
 from emporium.session import ensure_checkpoint_dir
 from emporium.sources.marketplace import Marketplace
@@ -135,6 +135,17 @@ def orphan_rows(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return references.orphan_counts(mp)
 
 
+def risk_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Score sellers, products and categories by late deliveries and low reviews, and write
+    each page as a headed CSV folder under ``out``, in place of the last one."""
+    out = out or run_folder(spark, "risk-pages")
+    ensure_checkpoint_dir(spark)
+    items = risk.risk_items(Marketplace.open(spark, folder)).checkpoint()
+    for page in risk.PAGES:
+        write_csv(items.filter(F.col("page") == page), os.path.join(out, page))
+    return items
+
+
 def dashboard_export(spark: SparkSession, folder: str, out: str | None = None,
                      mp: Marketplace | None = None) -> DataFrame:
     """Write the ten dashboard datasets as headed CSV folders under ``out``."""

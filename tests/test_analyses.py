@@ -14,7 +14,7 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - set(QUALITY_SQL) - {"orders_master"}))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - set(QUALITY_SQL) - {"orders_master", "risk_pages"}))
 def test_analysis_matches_statement(name, spark, sf001, con):
     job = getattr(reports, name, None) or getattr(runs, name)
     assert_same(job(spark, sf001), con, REFERENCE_SQL[name], ordered=name in ORDERED)
