@@ -37,7 +37,7 @@ from emporium.sources.schemas import ORDER_TABLES, RAW_SCHEMAS
 PARTITIONS = ["purchase_year", "purchase_month"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -91,7 +91,7 @@ class MasterStore:
             clean_order_payments(stored["order_payments"]),
             clean_order_items(unique_order_lines(stored["order_lines"]), self.categories))
         rebuilt = rebuilt.checkpoint(eager=True)
-        if _exists(self.spark, self.master_path):
+        if path_exists(self.spark, self.master_path):
             months = rebuilt.select(*PARTITIONS).distinct()
             old = read_master(self.spark, self.master_path)
             kept = (old.join(F.broadcast(months), PARTITIONS, "left_semi")
@@ -105,6 +105,11 @@ class MasterStore:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITIONS).parquet(self.master_path))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The four order tables over all extracts merged so far."""
+        return {name: max_multiplicity_union(self.spark.read.schema(_with_batch(RAW_SCHEMAS[name])).parquet(os.path.join(self.raw_path, name)))
+                .select(*RAW_SCHEMAS[name].fieldNames()) for name in ORDER_TABLES}
+
     def current(self) -> DataFrame:
         return read_master(self.spark, self.master_path)
 

@@ -75,11 +75,15 @@ def write_datasets(spark: SparkSession, folder: str, out: str) -> None:
     earlier ones."""
     mp = stored_marketplace(spark, folder, out)
     for name, dataset in DATASETS.items():
-        df = dataset(mp)
-        problems = schema_problems(df.schema, StructType.fromDDL(DATASET_COLUMNS[name]))
-        if problems:
-            raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-        write_text_files(df if name == "orders_master" else df.coalesce(1), os.path.join(out, "processed", name))
+        write_dataset(name, dataset(mp), out)
+
+
+def write_dataset(name: str, df: DataFrame, out: str) -> None:
+    """Write one dataset under ``out``, in place of an earlier one, if its columns are as declared."""
+    problems = schema_problems(df.schema, StructType.fromDDL(DATASET_COLUMNS[name]))
+    if problems:
+        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+    write_text_files(df if name == "orders_master" else df.coalesce(1), os.path.join(out, "processed", name))
 
 
 def read_dataset(spark: SparkSession, out: str, name: str) -> DataFrame:
