@@ -59,19 +59,46 @@ def _products(mp) -> DataFrame:
         F.max(F.struct("price", "category")).getField("category").alias("main_category"))
 
 
+def with_purchase_features(mp, orders: DataFrame, *kept: str) -> DataFrame:
+    """Columns ``kept`` of ``orders``, rows of the master, and all features, without nulls."""
+    bought = F.col("order_purchase_timestamp")
+    known = (orders.join(_sellers(mp), "order_id", "left").join(_products(mp), "order_id", "left")
+             .withColumns({"month": F.month(bought), "weekday": F.weekday(bought), "hour": F.hour(bought),
+                           "freight_share": F.try_divide("total_freight_value", "total_order_item_value")}))
+    return known.select(*kept, *[F.coalesce(c, F.lit(MISSING_CATEGORY)).alias(c) for c in CATEGORICAL],
+                        *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in NUMERIC])
+
+
 def purchase_facts(mp) -> DataFrame:
     """One row per reviewed order: label, purchase time, last review answer and features."""
-    bought = F.col("order_purchase_timestamp")
     orders = (mp.master.filter(F.col("review_group") != NO_REVIEW)
-              .join(mp.review_summary.select("order_id", "last_review_answer_date"), "order_id")
-              .join(_sellers(mp), "order_id", "left").join(_products(mp), "order_id", "left"))
-    known = orders.select(
-        "order_id", (F.col("review_group") == LOW_REVIEW).cast("int").alias(LABEL), bought.alias("bought"),
-        F.col("last_review_answer_date").alias("answered"), *CATEGORICAL, *AT_PURCHASE, *RECORD_FEATURES, *PRODUCT_FEATURES,
-        F.month(bought).alias("month"), F.weekday(bought).alias("weekday"), F.hour(bought).alias("hour"),
-        F.try_divide("total_freight_value", "total_order_item_value").alias("freight_share"))
-    return known.select("order_id", LABEL, "bought", "answered", *[F.coalesce(c, F.lit(MISSING_CATEGORY)).alias(c) for c in CATEGORICAL],
-                        *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in NUMERIC])
+              .join(mp.review_summary.select("order_id", F.col("last_review_answer_date").alias("answered")), "order_id")
+              .withColumns({LABEL: (F.col("review_group") == LOW_REVIEW).cast("int"), "bought": F.col("order_purchase_timestamp")}))
+    return with_purchase_features(mp, orders, "order_id", LABEL, "bought", "answered")
+
+
+def merge_rare(train: DataFrame, scored: DataFrame, categories: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with all but the most frequent values of each text feature of ``train``
+    made one value, so that ``categories`` are left."""
+    for c in CATEGORICAL:  # at most ``categories`` rows each
+        frequent = train.groupBy(c).count().orderBy(F.desc("count"), c).limit(categories - 1).select(F.col(c).alias("_frequent"))
+        train, scored = (df.join(F.broadcast(frequent), F.col(c) == F.col("_frequent"), "left")
+                         .drop(c).withColumnRenamed("_frequent", c).fillna("", subset=[c]) for df in (train, scored))
+    return train, scored
+
+
+def dealt_alike(train: DataFrame, rows: int) -> DataFrame:
+    """``train`` in partitions that depend on its rows only.  Trees draw their rows by
+    partition: equal tables must be dealt alike for equal trees."""
+    parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    return train.repartition(parts, "order_id").sortWithinPartitions("order_id")
+
+
+def feature_stages(numeric: list[str]) -> list:
+    """Pipeline stages that turn text features and ``numeric`` ones into a vector."""
+    indexed = [f"{c}_index" for c in CATEGORICAL]
+    return [StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+            VectorAssembler(inputCols=indexed + numeric, outputCol="features")]
 
 
 def preshipment_low_review(mp, cutoff: dt.datetime = CUTOFF, trees: int = 100, depth: int = 8, seed: int = 42,
@@ -90,17 +117,9 @@ def preshipment_low_review(mp, cutoff: dt.datetime = CUTOFF, trees: int = 100, d
     rows, low = train.agg(F.count("*"), F.sum(LABEL)).first()
     if not rows or low in (0, rows):
         return rescore_at_threshold(scored.select("order_id", LABEL, F.lit((low or 0) / max(rows, 1)).alias("probability")), 0.5)
-    for c in CATEGORICAL:  # at most ``categories`` rows each
-        frequent = train.groupBy(c).count().orderBy(F.desc("count"), c).limit(categories - 1).select(F.col(c).alias("_frequent"))
-        train, scored = (df.join(F.broadcast(frequent), F.col(c) == F.col("_frequent"), "left")
-                         .drop(c).withColumnRenamed("_frequent", c).fillna("", subset=[c]) for df in (train, scored))
-    # Trees draw their rows by partition: equal tables must be dealt alike for equal trees.
-    parts = max(mp.spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
-    train = train.repartition(parts, "order_id").sortWithinPartitions("order_id")
-    indexed = [f"{c}_index" for c in CATEGORICAL]
+    train, scored = merge_rare(train, scored, categories)
     forest = RandomForestClassifier(labelCol=LABEL, numTrees=trees, maxDepth=depth, maxBins=categories + 1, seed=seed,
                                     minInstancesPerNode=10, featureSubsetStrategy="onethird", cacheNodeIds=True)
-    model = Pipeline(stages=[StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
-                             VectorAssembler(inputCols=indexed + NUMERIC, outputCol="features"), forest]).fit(train)
+    model = Pipeline(stages=[*feature_stages(NUMERIC), forest]).fit(dealt_alike(train, rows))
     found = model.transform(scored).select("order_id", LABEL, probability_of_one().alias("probability"))
     return rescore_at_threshold(found, 0.5)

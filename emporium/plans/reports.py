@@ -204,6 +204,12 @@ def balanced_forest_low_review(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).balanced_forest()
 
 
+def delivery_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that deliveries will take, forecast at purchase, and days to promise."""
+    from emporium.models.delivery_time import delivery_time_forecast as forecast
+    return forecast(Marketplace.open(spark, folder))
+
+
 def preshipment_low_review(spark: SparkSession, folder: str) -> DataFrame:
     """Low-review probability of recent orders, from what was known when they were placed."""
     from emporium.models.preshipment import preshipment_low_review as score
