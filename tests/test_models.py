@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.models.dataset import FEATURES, LEAKAGE, NUMERIC, assign_split
+from emporium.models.dataset import FEATURES, LEAKAGE, NUMERIC, assign_split, training_tasks
 from emporium.models.evaluate import binary_metrics, class_reports, f1_best_threshold, rescore_at_threshold
 
 
@@ -34,6 +34,11 @@ def test_split_is_exact_and_partition_free(spark):
     assert other != got_a
 
 
+def test_share_of_a_training_task_does_not_grow_with_the_table():
+    assert training_tasks(5_000, 12) == training_tasks(400_000, 12) == 12
+    assert all(rows / training_tasks(rows, 12) <= 100_000 for rows in (4_000_000, 24_000_001))
+
+
 def _brute_best(scores, labels):
     best = None
     pos = sum(labels)
