@@ -16,7 +16,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.models.dataset import LABEL
+from emporium.models.dataset import LABEL, training_tasks
 from emporium.models.encode import MISSING_CATEGORY, probability_of_one
 from emporium.models.evaluate import rescore_at_threshold
 from emporium.operators.history import RECORD, seller_record
@@ -31,7 +31,6 @@ RECORD_FEATURES = ["sellers_orders", "sellers_late_share", "sellers_avg_score",
 PRODUCT_FEATURES = ["weight_g", "volume_cm3", "photos", "description_length"]
 NUMERIC = AT_PURCHASE + RECORD_FEATURES + PRODUCT_FEATURES + ["month", "weekday", "hour", "freight_share"]
 CATEGORICAL = ["customer_state", "seller_state", "main_category"]
-ROWS_PER_TASK = 500_000
 MISSING = -1.0  # no feature is negative, so trees can part missing values from all others
 
 
@@ -90,7 +89,7 @@ def merge_rare(train: DataFrame, scored: DataFrame, categories: int) -> tuple[Da
 def dealt_alike(train: DataFrame, rows: int) -> DataFrame:
     """``train`` in partitions that depend on its rows only.  Trees draw their rows by
     partition: equal tables must be dealt alike for equal trees."""
-    parts = max(train.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+    parts = training_tasks(rows, train.sparkSession.sparkContext.defaultParallelism)
     return train.repartition(parts, "order_id").sortWithinPartitions("order_id")
 
 
