@@ -212,3 +212,26 @@ def test_class_reports_obey_their_laws(spark):
     assert rows["a", "macro avg"] == (0.7321, 0.7167, 0.7179, 110)
     assert rows["a", "weighted avg"][1] == round(80 / 110, 4)  # the accuracy
     assert rows["b", "Low Review"] == (0.0, 0.0, 0.0, 50) and rows["c", "weighted avg"] == (0.0, 0.0, 0.0, 0)
+
+
+def test_boosted_trees_learn_all_configurations_in_the_same_passes(spark, tmp_path):
+    from pyspark.ml.functions import array_to_vector
+
+    from emporium.models import boosting
+    # The label depends on two numerics together and on one column of the one-hot block.
+    rows = spark.range(6000, numPartitions=4).select(
+        F.col("id"), (F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000).alias("a"), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)) / 1000).alias("b"),
+        F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4)).alias("c"))
+    rows = rows.select("id", (((F.col("a") > 0.5) != (F.col("b") > 0.3)) | (F.col("c") == 2)).cast("int").alias("y"), array_to_vector(F.array(
+        "a", "b", *[(F.col("c") == i).cast("double") for i in range(3)])).alias("features"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    bins = boosting.Bins.fit(rows, 2, [3])
+    configs = [boosting.Boosting(12, 0.3, 1.0, 1.0, (1.0, 1.0)), boosting.Boosting(30, 0.3, 0.8, 0.8, (1.0, 2.0))]
+    before = spark.sparkContext._jsc.sc().dagScheduler().nextJobId()
+    forests = boosting.fit(rows, "y", bins, configs, depth=4)
+    assert spark.sparkContext._jsc.sc().dagScheduler().nextJobId() - before <= 30 * 4 + 2
+    assert [len(f) for f in forests] == [12, 30]
+    scored = rows.select("y", boosting.probabilities(forests, bins).alias("p")).collect()
+    for i in range(2):
+        assert sum((r.p[i] >= 0.5) == (r.y == 1) for r in scored) > 0.95 * len(scored)
