@@ -235,3 +235,22 @@ def test_boosted_trees_learn_all_configurations_in_the_same_passes(spark, tmp_pa
     scored = rows.select("y", boosting.probabilities(forests, bins).alias("p")).collect()
     for i in range(2):
         assert sum((r.p[i] >= 0.5) == (r.y == 1) for r in scored) > 0.95 * len(scored)
+
+
+def test_imputation_stores_no_copy_of_the_donors(spark):
+    from pathlib import Path
+    from urllib.parse import urlparse
+
+    from emporium.models.knn import neighbour_values
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def stored() -> int:
+        return sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+
+    values = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(10_000)) / 10_000 for i in range(3)]
+    donors = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"), F.array(*values).alias("v"))
+    queries = spark.range(20_000, 20_005).select(
+        F.col("id").cast("string").alias("order_id"), F.array(*values[:2], F.lit(float("nan"))).alias("v"))
+    before = stored()
+    assert neighbour_values(donors, queries).count() == 5
+    assert stored() - before < 20_000 * 16
