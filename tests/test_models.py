@@ -168,6 +168,36 @@ def test_every_tree_of_the_balanced_forest_has_its_own_draw(study):
     assert 0.8 < np.mean(shared) / (pos * pos / neg) < 1.2
 
 
+def test_balanced_forest_learns_from_its_draws_in_few_passes(spark, study):
+    from emporium.models import forest
+    rows = study.balanced_rows.select("order_id", "place").collect()
+    draw = forest.balanced(*study.class_counts, study.balanced_factors)
+    for tree, frame in enumerate(study.balanced_draws()[:3]):
+        seen, _ = draw(0, np.array([r.place for r in rows]), tree)
+        assert {rows[i].order_id for i in seen} == {r.order_id for r in frame.collect()}
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().nextJobId
+    before = jobs()
+    study.balanced_forest()
+    assert jobs() - before <= study.forest_depth + 5
+
+
+def test_forest_splits_where_labels_differ(spark, tmp_path):
+    from pyspark.ml.functions import array_to_vector
+
+    from emporium.models import boosting, forest
+    # The label depends on one numeric and on one column of the one-hot block; the other numeric is noise.
+    value = [F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1000)) / 1000 for i in range(2)]
+    code = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(4))
+    spark.range(6000, numPartitions=4).select((-((value[0] > 0.5) != (code == 2)).cast("int")).alias("mark"), array_to_vector(F.array(
+        *value, *[(code == i).cast("double") for i in range(3)])).alias("features")).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    found = forest.fit(rows, "mark", boosting.Bins.fit(rows, 2, [3]), forest.bootstrap(1), 20, 6, (1.0, 2.0))
+    scored = rows.select("mark", found.probability().alias("p")).collect()
+    assert sum((r.p >= 0.5) == (r.mark < 0) for r in scored) > 0.95 * len(scored)
+    shares = found.importances()
+    assert shares.sum() == pytest.approx(1) and min(shares[0], shares[4]) > max(shares[[1, 2, 3]])
+
+
 def test_models_tell_low_reviews_apart(study):
     for scored in (study.logistic(), study.random_forest(), study.balanced_forest(), study.cluster_feature_forest()):
         assert scored.columns == ["order_id", "low_review_flag", "probability", "prediction"]
