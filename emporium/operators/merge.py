@@ -90,21 +90,22 @@ class MasterStore:
             stored["shop_orders"], self.customers, clean_order_reviews(stored["order_reviews"]),
             clean_order_payments(stored["order_payments"]),
             clean_order_items(unique_order_lines(stored["order_lines"]), self.categories))
-        rebuilt = rebuilt.checkpoint(eager=True)
-        if path_exists(self.spark, self.master_path):
-            months = rebuilt.select(*PARTITIONS).distinct()
-            old = read_master(self.spark, self.master_path)
-            kept = (old.join(F.broadcast(months), PARTITIONS, "left_semi")
-                    .join(touched, "order_id", "left_anti"))
-            new_parts = kept.unionByName(rebuilt)
-        else:
-            new_parts = rebuilt
-        staging = os.path.join(ensure_checkpoint_dir(self.spark), f"merge-{uuid.uuid4().hex}")
-        new_parts.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
-        staged = read_master(self.spark, staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if not path_exists(self.spark, self.master_path):
+            rebuilt.write.partitionBy(*PARTITIONS).parquet(self.master_path)
+            return
+        rebuilt = self._staged(rebuilt)
+        months = rebuilt.select(*PARTITIONS).distinct()
+        kept = self._staged(read_master(self.spark, self.master_path).join(F.broadcast(months), PARTITIONS, "left_semi")
+                            .join(touched, "order_id", "left_anti"))
+        (kept.unionByName(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITIONS).parquet(self.master_path))
 
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` from a copy under the checkpoint folder."""
+        path = os.path.join(ensure_checkpoint_dir(self.spark), f"merge-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def tables(self) -> dict[str, DataFrame]:
         """The four order tables over all extracts merged so far."""
         return {name: max_multiplicity_union(self.spark.read.schema(_with_batch(RAW_SCHEMAS[name])).parquet(os.path.join(self.raw_path, name)))
