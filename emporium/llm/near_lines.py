@@ -101,6 +101,26 @@ def _runs(size: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(lesser, lambda less: _segments(size, less))))
 
 
+def _own_segments(size: Column) -> Column:
+    """Start and size of the segments of a line of ``size`` parts, one of which every longer
+    twin has, too."""
+    edits = allowed_edits(size)
+    cut = F.transform(F.sequence(F.lit(0), edits + 1), lambda i: F.floor(size * i / (edits + 1)).cast("int"))
+    return _bound(cut, lambda c: F.transform(F.sequence(F.lit(1), edits + 1), lambda i: F.struct(
+        F.get(c, i - 1).alias("start"), (F.get(c, i) - F.get(c, i - 1)).alias("size"))))
+
+
+def _keys(runs: Column | str) -> Column:
+    """Hashes of the given runs of ``parts``, each once."""
+    return F.array_distinct(F.transform(runs, lambda r: F.xxhash64(F.slice("parts", r["start"] + 1, r["size"]))))
+
+
+def _places(hashes: int) -> int:
+    """Size of a bitmap, as a power of 2, that has over 8 places for each of ``hashes``, but
+    at most 128 MB."""
+    return min(max((8 * hashes).bit_length(), 20), 30)
+
+
 def _close(a: str, b: str) -> Column:
     """Whether two lines may be twins by size and by the parity of their parts: an edit
     turns at most two of its bits."""
@@ -126,15 +146,23 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     with such a line, though not with all of them.
 
     ``lines`` has ``line_no``, ``doc_id`` and ``line``; lines may repeat."""
-    sized = lines.select("line_no", "doc_id", parts(F.col("line")).alias("parts")).filter("parts is not null").withColumn("size", F.size("parts"))
+    # Short hashes do to find candidates.
+    short = F.transform(parts(F.col("line")), lambda x: F.pmod(x, F.lit((1 << 31) - 1)).cast("int"))
+    bits = F.expr("aggregate(parts, 0L, (bits, x) -> bits ^ shiftleft(1L, x & 63))")
+    sized = staged(lines.select("line_no", "doc_id", short.alias("parts")).withColumn("parity", bits), "line-parts").filter(
+        "parts is not null").withColumn("size", F.size("parts"))
     with_runs = (sized.filter("size < 1025").join(F.broadcast(_listed_runs(lines.sparkSession)), "size")
                  .unionByName(sized.filter("size >= 1025").withColumn("runs", _runs(F.col("size")))))
-    bits = F.expr("aggregate(parts, 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 as int)))")
-    known = staged(with_runs.select("line_no", "doc_id", "size", bits.alias("parity"), F.array_distinct(F.transform(
-        "runs", lambda r: F.xxhash64(F.slice("parts", r["start"] + 1, r["size"])))).alias("keys")), "line-keys")
-    # Most runs stand in one line only.  They are counted alone, before anything else moves.
-    shared = staged(known.select(F.explode("keys").alias("shared")).groupBy("shared").count().filter("count > 1").select("shared"), "shared-runs")
-    entries = staged(perhaps_among(known.select(F.explode("keys").alias("key"), "line_no", "doc_id", "size", "parity"), "key", shared, "shared")
+    # Every line here has runs.  A plain explode would work them out once more, to drop empty lists.
+    runs = with_runs.select("line_no", "doc_id", "size", "parity", F.explode_outer(_keys("runs")).alias("key"))
+    # Similar lines share a segment of the shorter one.  Most other runs are no line's segment,
+    # and go before anything is stored.
+    segments = sized.select(F.explode_outer(_keys(_own_segments(F.col("size")))).alias("segment"))
+    n_segments = sized.agg(F.sum(allowed_edits(F.col("size")) + 1)).first()[0] or 0
+    known = staged(perhaps_among(runs, "key", segments, "segment", _places(n_segments)), "line-keys")
+    # Most segments stand in one line only.  They are counted alone, before anything else moves.
+    shared = staged(known.groupBy("key").count().filter("count > 1").select(F.col("key").alias("shared")), "shared-runs")
+    entries = staged(perhaps_among(known, "key", shared, "shared")
                      .groupBy("key", "line_no", "size", "parity").agg(F.min(F.coalesce("doc_id", F.lit(-1 << 63))).alias("doc")), "line-runs")
     leaders = entries.groupBy("key").agg(F.min(F.struct("doc", "line_no", "size", "parity")).alias("b"), F.count("*").alias("n")).filter("n > 1")
     ends = [F.col("a.line_no"), F.col("b.line_no").alias("other")]

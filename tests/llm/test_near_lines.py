@@ -1,9 +1,13 @@
 """Similar lines against all pairs.  Texts are made up."""
 
+import os
 import random
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from emporium.llm import near_lines
+from emporium.llm.common import staged
 from emporium.llm.near_lines import edit_distance, repeated_lines
 
 
@@ -87,3 +91,19 @@ def test_repeated_lines_equal_all_pairs(spark):
     got = {r.doc_id: (r.n_lines, r.equal, r.similar) for r in repeated_lines(docs).collect()}
     assert got == want
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_unrelated_lines_leave_little_on_disk(spark, monkeypatch):
+    rng = random.Random(5)
+    lines = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(2000)]
+    stored = []
+
+    def measured(df, name):
+        out = staged(df, name)
+        stored.extend(os.path.getsize(urlparse(path).path) for path in out.inputFiles())
+        return out
+
+    monkeypatch.setattr(near_lines, "staged", measured)
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string").withColumn("doc_id", F.col("line_no")).coalesce(1)
+    assert near_lines.similar_lines(rows).count() == 0
+    assert sum(stored) < sum(map(len, lines))
